@@ -128,3 +128,75 @@ def elementwise_mean(df: DataFrame, vec_col: str, dim: int, group: list[str] | N
     packed = per_dim.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("_d", "_m"))).alias("_p"))
     out = packed.select(*group, F.transform("_p", lambda s: s["_m"]).alias("mean"))
     return counts.join(out, on=group, how="left") if group else counts.crossJoin(out)
+
+
+PAIR_SCHEMA = "query_key long, word_id long, distance double"
+
+
+def _radius_block(candidates: DataFrame, keys: np.ndarray, targets: np.ndarray, eps: float,
+                  vec_col: str, id_col: str) -> DataFrame:
+    bc = candidates.sparkSession.sparkContext.broadcast((keys, targets))
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        q_keys, q_vecs = bc.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            mat = np.stack(pdf[vec_col].to_numpy()).astype(np.float64)
+            ids = pdf[id_col].to_numpy().astype(np.int64)
+            out_q, out_i, out_d = [], [], []
+            for qi in range(len(q_keys)):
+                diff = mat - q_vecs[qi]
+                dist = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+                hit = np.nonzero(dist <= eps)[0]
+                out_q.append(np.full(len(hit), q_keys[qi], dtype=np.int64))
+                out_i.append(ids[hit])
+                out_d.append(dist[hit])
+            yield pd.DataFrame({"query_key": np.concatenate(out_q), "word_id": np.concatenate(out_i),
+                                "distance": np.concatenate(out_d)})
+    return candidates.select(id_col, vec_col).mapInPandas(scan, PAIR_SCHEMA)
+
+
+def within_radius(candidates: DataFrame, queries: DataFrame, eps: float, query_key: str = "query_key",
+                  target_col: str = "target", vec_col: str = "vector", id_col: str = "word_id",
+                  block_size: int = MAX_QUERY_BLOCK) -> DataFrame:
+    """(query_key, word_id, distance) for every candidate within ``eps`` of a
+    query: only the close pairs leave the tasks. Queries go in broadcast
+    blocks of at most ``block_size`` rows, as in ``nearest``."""
+    q = queries.select(F.col(query_key).cast("long").alias("_k"), F.col(target_col).alias("_t"))
+    total = q.count()
+    n_blocks = max(1, (total + block_size - 1) // block_size)
+    edges = [None]
+    if n_blocks > 1:
+        edges += q.approxQuantile("_k", [i / n_blocks for i in range(1, n_blocks)], 0.0)
+    edges.append(None)
+    parts = []
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        part = q
+        if lo is not None:
+            part = part.where(F.col("_k") > lo)
+        if hi is not None:
+            part = part.where(F.col("_k") <= hi)
+        rows = part.collect()
+        if rows:
+            keys = np.array([r["_k"] for r in rows], dtype=np.int64)
+            targets = np.array([np.asarray(r["_t"], dtype=np.float64) for r in rows])
+            parts.append(_radius_block(candidates, keys, targets, eps, vec_col, id_col))
+    if not parts:
+        return candidates.sparkSession.createDataFrame([], PAIR_SCHEMA)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def sq_distances_to(vec, centers: list[list[float]]):
+    """Array of squared distances from ``vec`` to each literal center."""
+    lit = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
+    return F.transform(lit, lambda c: F.aggregate(
+        F.zip_with(vec, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x))
+
+
+def argmin(arr):
+    """Zero-based index of the smallest element, ties to the lowest index."""
+    return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")

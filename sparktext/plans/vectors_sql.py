@@ -43,7 +43,7 @@ o AS (SELECT (SELECT count(*) FROM pv) AS pairs,
              CASE WHEN (SELECT count(*) FROM pv) > 0 THEN (SELECT list(m ORDER BY i) FROM e) END AS "offset")
 """
 
-SPELLING_OFFSET_SQL = "WITH " + OFFSET_CTE + "SELECT pairs, "offset" FROM o"
+SPELLING_OFFSET_SQL = "WITH " + OFFSET_CTE + 'SELECT pairs, "offset" FROM o'
 
 CORRECT_SPELLINGS_SQL = "WITH " + OFFSET_CTE + f""",
 q AS (SELECT DISTINCT vd.word AS query, list_transform(list_zip(vd.vec, o."offset"), lambda p: p[1] + p[2]) AS target
