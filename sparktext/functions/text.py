@@ -28,12 +28,13 @@ def truncate(tokens: Column, max_length: int) -> Column:
 
 
 def append_bigrams(tokens: Column) -> Column:
-    """tokens, then each distinct adjacent pair 'a b' in order of first occurrence."""
+    """tokens, then each distinct adjacent pair 'a b' in order of first
+    occurrence. Pairs come from zipping two shifted slices, so the token
+    array is read a fixed number of times, not once per element."""
     n = F.size(tokens)
-    pairs = F.transform(
-        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-        lambda i: F.concat_ws(" ", F.element_at(tokens, i), F.element_at(tokens, i + 1)),
-    )
+    rest = F.greatest(n - 1, F.lit(0))
+    zipped = F.arrays_zip(F.slice(tokens, 1, rest).alias("a"), F.slice(tokens, 2, rest).alias("b"))
+    pairs = F.transform(zipped, lambda p: F.concat_ws(" ", p["a"], p["b"]))
     pairs = F.when(n >= 2, F.array_distinct(pairs)).otherwise(F.array().cast("array<string>"))
     return F.concat(tokens, pairs)
 
