@@ -217,6 +217,9 @@ def evaluate_binary_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg(((F.col("logit") > 0).cast("int") == F.col("label")).cast("double")).alias("accuracy"))
 
 
+SCORE_DECIMALS = 12
+
+
 def ranking_metrics(scored: DataFrame, score: str = "score", label: str = "label",
                     group: tuple[str, ...] = ("split",)) -> DataFrame:
     """(group..., positives, negatives, roc_auc, average_precision). Tied
@@ -244,6 +247,8 @@ def ranking_metrics(scored: DataFrame, score: str = "score", label: str = "label
 def ranking_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     pred = predict_sentiment(spark, tables_dir)
     p1 = F.when(F.col("predicted") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
-    rows = pred.select("review_id", p1.alias("score")).join(
+    # Scores are compared at 12 decimals: equal texts must tie even when the
+    # order of a distributed sum leaves them a few ulps apart.
+    rows = pred.select("review_id", F.round(p1, SCORE_DECIMALS).alias("score")).join(
         CP.review_corpus(spark, tables_dir).select("review_id", "split", "label"), on="review_id")
     return ranking_metrics(rows)

@@ -47,7 +47,7 @@ UNION ALL
 SELECT split, 'batch', sum(n)::BIGINT, count(*), avg(l), avg(a) FROM b GROUP BY split"""
 
 RANKING_AUC_SQL = "WITH " + PRED_CTE + """,
-s AS (SELECT t.split, t.label, CASE WHEN pr.predicted = 1 THEN pr.probability ELSE 1 - pr.probability END AS score
+s AS (SELECT t.split, t.label, round(CASE WHEN pr.predicted = 1 THEN pr.probability ELSE 1 - pr.probability END, 12) AS score
       FROM toks t JOIN pr USING (review_id)),
 g AS (SELECT split, score, count(*) FILTER (WHERE label = 1) AS tp, count(*) FILTER (WHERE label = 0) AS fp FROM s GROUP BY ALL),
 c AS (SELECT *, sum(tp) OVER w AS ctp, sum(fp) OVER w AS cfp, sum(tp) OVER (PARTITION BY split) AS pos,

@@ -149,15 +149,18 @@ def mean_pool_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def knn_classify_embeddings(spark: SparkSession, tables_dir: str, k: int = 5, test_share: float = 0.2) -> DataFrame:
+    """Majority label of the k nearest training vectors for each held-out
+    vector. Training rows without a vector or a label cannot vote; a held-out
+    row without a vector keeps its row with a null prediction."""
     emb = read_table(spark, tables_dir, "embeddings").withColumn(
         "_test", seeded_unit(1234, "knn", F.col("vec_id")) < test_share)
-    train = stage(emb.where(~F.col("_test")).select("vec_id", "label", VO.as_double("embedding").alias("vector")),
-                  "knn_train")
+    train = stage(emb.where(~F.col("_test") & F.col("embedding").isNotNull() & F.col("label").isNotNull())
+                  .select("vec_id", "label", VO.as_double("embedding").alias("vector")), "knn_train")
     test = emb.where("_test").select(F.col("vec_id").alias("query_key"), VO.as_double("embedding").alias("target"),
                                      F.col("label"))
-    found = VO.nearest(train, test, k, id_col="vec_id", word_col=None)
+    found = VO.nearest(train, test.where(F.col("target").isNotNull()), k, id_col="vec_id", word_col=None)
     votes = found.join(train.select(F.col("vec_id").alias("word_id"), F.col("label").alias("_l")), on="word_id")
     tally = votes.groupBy("query_key", "_l").agg(F.count(F.lit(1)).alias("_n"))
     best = tally.groupBy("query_key").agg(F.min(F.struct(-F.col("_n"), F.col("_l"))).alias("_b"))
-    return test.join(best, on="query_key").select(
+    return test.join(best, on="query_key", how="left").select(
         F.col("query_key").alias("vec_id"), "label", F.col("_b._l").alias("predicted"))

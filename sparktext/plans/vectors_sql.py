@@ -75,8 +75,11 @@ FROM toks t LEFT JOIN p USING (review_id)"""
 KNN_CLASSIFY_EMBEDDINGS_SQL = f"""
 WITH e AS (SELECT vec_id, label, list_transform(embedding, lambda x: x::DOUBLE) AS v,
                   {UNIT.format(s="'1234:knn:' || vec_id")} < 0.2 AS is_test FROM embeddings),
-d AS (SELECT q.vec_id, q.label, c.label AS cl, c.vec_id AS cid, {DIST.format(a='q.v', b='c.v')} AS dist
-      FROM e q JOIN e c ON q.is_test AND NOT c.is_test),
+q AS (SELECT vec_id, label, v FROM e WHERE is_test),
+c AS (SELECT vec_id, label, v FROM e WHERE NOT is_test AND v IS NOT NULL AND label IS NOT NULL),
+d AS (SELECT q.vec_id, c.label AS cl, c.vec_id AS cid, {DIST.format(a='q.v', b='c.v')} AS dist
+      FROM q JOIN c ON q.v IS NOT NULL),
 k AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY dist, cid) <= 5),
-t AS (SELECT vec_id, label, cl, count(*) AS n FROM k GROUP BY ALL)
-SELECT vec_id, label, arg_min(cl, (-n, cl)) AS predicted FROM t GROUP BY vec_id, label"""
+t AS (SELECT vec_id, cl, count(*) AS n FROM k GROUP BY ALL),
+p AS (SELECT vec_id, arg_min(cl, (-n, cl)) AS predicted FROM t GROUP BY vec_id)
+SELECT q.vec_id, q.label, p.predicted FROM q LEFT JOIN p USING (vec_id)"""
