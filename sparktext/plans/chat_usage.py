@@ -80,7 +80,7 @@ def llm_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def llm_context_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     calls = read_table(spark, tables_dir, "llm_calls")
-    share = F.col("prompt_tokens") / F.col("context_window")
+    share = F.try_divide(F.col("prompt_tokens"), F.col("context_window"))
     return calls.groupBy("model", F.to_date("started_at").alias("day")).agg(
         F.count(F.lit(1)).alias("calls"), F.avg("prompt_tokens").alias("mean_prompt_tokens"),
         F.avg(share).alias("mean_context_share"), F.max(share).alias("max_context_share"),

@@ -234,13 +234,13 @@ def ranking_metrics(scored: DataFrame, score: str = "score", label: str = "label
     # Negatives scoring strictly below s: all negatives minus those >= s.
     neg_below = F.col("negatives") - F.col("cum_fp")
     auc_part = F.col("tp") * (neg_below + 0.5 * F.col("fp"))
-    recall_step = F.col("tp") / F.col("positives")
-    precision = F.col("cum_tp") / (F.col("cum_tp") + F.col("cum_fp"))
+    recall_step = F.try_divide(F.col("tp"), F.col("positives"))
+    precision = F.try_divide(F.col("cum_tp"), F.col("cum_tp") + F.col("cum_fp"))
     agg = j.groupBy(*group, "positives", "negatives").agg(
         F.sum(auc_part).alias("_auc"), F.sum(recall_step * precision).alias("_ap"))
     both = (F.col("positives") > 0) & (F.col("negatives") > 0)
     return agg.select(*group, F.col("positives").cast("long"), F.col("negatives").cast("long"),
-                      F.when(both, F.col("_auc") / (F.col("positives") * F.col("negatives"))).alias("roc_auc"),
+                      F.when(both, F.try_divide(F.col("_auc"), F.col("positives") * F.col("negatives"))).alias("roc_auc"),
                       F.when(F.col("positives") > 0, F.col("_ap")).alias("average_precision"))
 
 

@@ -5,9 +5,13 @@ import pytest
 
 from sparktext.session import ensure_checkpoint_dir, local_session
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers start from the JVM's environment; let them import the package.
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [ROOT, os.environ.get("PYTHONPATH", "")] if p)
     session = local_session(cores=8, shuffle_partitions=8, app="sparktext-tests")
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="sparktext-ckpt-", dir="/tmp"))
     yield session
