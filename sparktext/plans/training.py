@@ -51,8 +51,12 @@ def train_bow(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str, e
     for epoch in range(epochs):
         frozen = epoch < freeze_for
         # A fresh seeded order each epoch; batches are hash buckets of it.
+        # The epoch's rows are written once, partitioned by batch, so each
+        # step reads only its own slice (partition pruning), not the table.
         batch_of = (unit_hash(f"{seed}:", F.lit(epoch), F.lit(":"), F.col("review_id")) * steps).cast("int")
-        keyed = train.withColumn("_batch", batch_of)
+        epoch_dir = f"{out_dir}/batches/run_id={run_id}/epoch={epoch}"
+        train.withColumn("_batch", batch_of).write.mode("overwrite").partitionBy("_batch").parquet(epoch_dir)
+        keyed = spark.read.parquet(epoch_dir)
         for step in range(steps):
             grads = T.gradient_job(keyed.where(F.col("_batch") == step), params, not frozen)
             T.apply_step(params, T.summed_gradients(grads), opt, not frozen)
