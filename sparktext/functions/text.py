@@ -17,6 +17,17 @@ def basic_tokens(text: Column) -> Column:
     return F.regexp_extract_all(cleaned, F.lit(BASIC_TOKEN_PATTERN), 0)
 
 
+# Cased word tokens, a regular-expression stand-in for a linguistic tokenizer:
+# an apostrophe suffix such as 's, a run of letters and digits, or any single
+# other visible character.
+CASED_TOKEN_PATTERN = r"'\p{L}+|[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"
+
+
+def cased_tokens(text: Column) -> Column:
+    """Every match of ``CASED_TOKEN_PATTERN`` in order, case kept. Null text stays null."""
+    return F.regexp_extract_all(text, F.lit(CASED_TOKEN_PATTERN), 0)
+
+
 def whitespace_tokens(text: Column) -> Column:
     """Split on runs of white space, dropping empty pieces."""
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)

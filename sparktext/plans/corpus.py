@@ -3,14 +3,16 @@ and encoded reviews."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktext.functions.text import basic_tokens, truncate
+from sparktext.functions.text import basic_tokens, cased_tokens, truncate
 from sparktext.operators import vocab as V
 from sparktext.sources import corpus as C
 from sparktext.sources.staging import stage
-from sparktext.session import read_table
+from sparktext.session import read_table, shared_dir
 
 MAX_TOKENS = 256
 MIN_FREQ = 5
@@ -90,6 +92,35 @@ def token_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.rank_frequencies(freqs).select("token", "freq", "rank")
 
 
+def cased_token_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(token, freq, rank): occurrences of each cased word token over the
+    whole texts of the training split, most frequent first (ties by token)."""
+    train = review_corpus(spark, tables_dir).where(F.col("split") == "train")
+    freqs = V.token_frequencies(train.select(cased_tokens(F.col("text")).alias("tokens")))
+    return V.rank_frequencies(freqs).select("token", "freq", "rank")
+
+
+def write_tokenized(tokens: DataFrame, path: str) -> None:
+    """Store tokenized rows as JSON lines partitioned by split, so later jobs
+    read tokens instead of tokenizing again; a rerun replaces the table."""
+    C.write_partitioned(tokens, path, fmt="json")
+
+
+def read_tokenized(spark: SparkSession, path: str, key: str = "review_id") -> DataFrame:
+    """Read a table written by ``write_tokenized`` with its declared schema."""
+    return spark.read.schema(f"{key} long, label int, tokens array<string>, split string").json(path)
+
+
+def tokenized_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(review_id, split, label, tokens): the truncated basic tokens of every
+    clean review, written as JSON lines under the shared folder and read back."""
+    path = f"{shared_dir(spark).rstrip('/')}/sparktext-tokenized/{uuid.uuid4().hex}"
+    rows = review_corpus(spark, tables_dir).select(
+        "review_id", "label", truncate(basic_tokens(F.col("text")), MAX_TOKENS).alias("tokens"), "split")
+    write_tokenized(rows, path)
+    return read_tokenized(spark, path).select("review_id", "split", "label", "tokens")
+
+
 def review_vocab(spark: SparkSession, tables_dir: str, min_freq: int = MIN_FREQ,
                  max_size: int | None = None) -> DataFrame:
     freqs = V.token_frequencies(train_tokens(spark, tables_dir))

@@ -107,3 +107,12 @@ SELECT question_id, l.label_id FROM questions q JOIN l ON q.coarse = l.label_nam
 CLASS_BALANCE_SQL = """
 WITH c AS (SELECT split, coarse AS label, count(*) AS count FROM questions GROUP BY split, coarse)
 SELECT split, label, count, count / sum(count) OVER (PARTITION BY split) AS share FROM c"""
+
+CASED_TOKEN_FREQUENCIES_SQL = "WITH " + CLEAN_REVIEWS_CTE + r""",
+t AS (SELECT unnest(regexp_extract_all(text, '''\p{L}+|[\p{L}\p{N}]+|[^\s\p{L}\p{N}]')) AS token
+      FROM clean_reviews WHERE split = 'train'),
+f AS (SELECT token, count(*) AS freq FROM t GROUP BY token)
+SELECT token, freq, row_number() OVER (ORDER BY freq DESC, token COLLATE "C") AS rank FROM f"""
+
+TOKENIZED_REVIEWS_SQL = "WITH " + TOKENS_CTE + """
+SELECT review_id, split, label::INT AS label, tokens FROM toks"""

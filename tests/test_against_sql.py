@@ -13,6 +13,8 @@ CASES = [
     (corpus.question_corpus, corpus_sql.LOAD_QUESTION_CORPUS_SQL),
     (corpus.corpus_split_summary, corpus_sql.CORPUS_SPLIT_SUMMARY_SQL),
     (corpus.token_frequencies, corpus_sql.TOKEN_FREQUENCIES_SQL),
+    (corpus.cased_token_frequencies, corpus_sql.CASED_TOKEN_FREQUENCIES_SQL),
+    (corpus.tokenized_reviews, corpus_sql.TOKENIZED_REVIEWS_SQL),
     (corpus.review_vocab, corpus_sql.REVIEW_VOCAB_SQL),
     (corpus.review_vocab_coverage, corpus_sql.REVIEW_VOCAB_COVERAGE_SQL),
     (corpus.encode_reviews, corpus_sql.ENCODE_REVIEWS_SQL),

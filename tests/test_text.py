@@ -49,3 +49,11 @@ def test_special_ids_cut_to_fit(spark):
     ids = list(range(10, 20))
     assert _one(spark, add_special_ids(F.col("x"), 101, 102, 6), ids, "x array<int>") == [101, 10, 11, 12, 13, 102]
     assert _one(spark, add_special_ids(F.col("x"), 101, 102, 6), [], "x array<int>") == [101, 102]
+
+
+def test_cased_tokens_keep_case_and_split_suffixes(spark):
+    from sparktext.functions.text import cased_tokens
+    out = _one(spark, cased_tokens(F.col("x")), "It's Émile's 2nd film -- wow!")
+    assert out == ["It", "'s", "Émile", "'s", "2nd", "film", "-", "-", "wow", "!"]
+    assert _one(spark, cased_tokens(F.col("x")), None) is None
+    assert _one(spark, cased_tokens(F.col("x")), " ") == []
