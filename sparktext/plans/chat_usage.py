@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparktext.operators.ordering import exact_percentiles
 from sparktext.plans.monitoring import pearson
-from sparktext.session import read_table
+from sparktext.session import read_table, run_folder
 
 
 def price_intervals(prices: DataFrame) -> DataFrame:
@@ -148,3 +148,11 @@ def correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"n_{a}_{b}").alias("rows"),
                               F.col(f"r_{a}_{b}").alias("r")) for a, b in pairs])
     return agg.select(F.explode(rows).alias("_x")).select("_x.a", "_x.b", "_x.rows", "_x.r")
+
+
+def store_redacted_prompts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the redacted prompts (the raw prompt is not carried over) and
+    return the stored copy."""
+    out = out_dir or run_folder(spark, "redacted-prompts")
+    write_redacted_prompts(spark, tables_dir, f"{out}/prompts")
+    return spark.read.parquet(f"{out}/prompts").select("call_id", "prompt_redacted", "redactions")

@@ -12,7 +12,7 @@ from sparktext.functions.text import basic_tokens, cased_tokens, truncate
 from sparktext.operators import vocab as V
 from sparktext.sources import corpus as C
 from sparktext.sources.staging import stage
-from sparktext.session import read_table, shared_dir
+from sparktext.session import read_table, run_folder, shared_dir
 
 MAX_TOKENS = 256
 MIN_FREQ = 5
@@ -191,3 +191,51 @@ def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = read_table(spark, tables_dir, "questions")
     counts = q.groupBy("split", F.col("coarse").alias("label")).agg(F.count(F.lit(1)).alias("count"))
     return counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("split")))
+
+
+def store_review_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate and split the reviews; write the clean corpus partitioned by
+    split to ``<out_dir>/corpus`` and the rejects with their reason to
+    ``<out_dir>/rejects`` (a rerun replaces both); return the stored corpus."""
+    out = out_dir or run_folder(spark, "review-corpus")
+    write_review_corpus(spark, tables_dir, out)
+    return spark.read.parquet(f"{out}/corpus").select("review_id", "split", "text", "label")
+
+
+def store_question_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          level: str = "coarse") -> DataFrame:
+    """Write the label table (label_id, label_name, count) and the encoded
+    question corpus; return the stored corpus."""
+    out = out_dir or run_folder(spark, "question-corpus")
+    write_question_corpus(spark, tables_dir, out, level)
+    return spark.read.parquet(f"{out}/corpus").select("question_id", "split", "text", "label_name", "label_id")
+
+
+def store_review_vocab(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the review vocabulary (id, token, freq) and return it."""
+    out = out_dir or run_folder(spark, "review-vocab")
+    C.write_table(review_vocab(spark, tables_dir), f"{out}/vocab")
+    return spark.read.parquet(f"{out}/vocab").select("id", "token", "freq")
+
+
+ENCODED_SCHEMA = "review_id long, label int, tokens array<string>, length int, ids array<int>, split string"
+
+
+def store_encoded_reviews(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Encode every clean review, write the rows as JSON lines partitioned by
+    split, and return them as read back with their declared schema."""
+    out = out_dir or run_folder(spark, "encoded-reviews")
+    enc = encode_reviews(spark, tables_dir).select("review_id", "label", "tokens", "length", "ids", "split")
+    write_encoded_reviews(enc, f"{out}/encoded")
+    back = spark.read.schema(ENCODED_SCHEMA).json(f"{out}/encoded")
+    return back.select("review_id", "split", "label", "tokens", "length", "ids")
+
+
+def store_label_vocab_encode(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the label table fitted on the train split, then replace every
+    question's label by its id; a label missing from the table fails the job."""
+    out = out_dir or run_folder(spark, "question-labels")
+    questions = read_table(spark, tables_dir, "questions")
+    C.write_table(C.label_table(questions, "coarse"), f"{out}/labels")
+    labels = spark.read.parquet(f"{out}/labels")
+    return C.encode_labels_strict(questions, labels, "coarse").select("question_id", "label_id")

@@ -20,6 +20,7 @@ from sparktext.operators import vocab as V
 from sparktext.operators.ordering import global_rank
 from sparktext.plans import corpus as CP
 from sparktext.plans import vectors as VP
+from sparktext.session import run_folder
 from sparktext.sources.staging import stage
 
 TOP_TOKENS = 1000
@@ -168,3 +169,26 @@ def cross_validate(spark: SparkSession, tables_dir: str, penalties=(0.001, 0.01,
                                           F.stddev_samp("accuracy").alias("sd_accuracy"))
     best = summary.orderBy(F.desc("mean_accuracy"), "lambda").first()["lambda"]
     return summary.withColumn("best", F.col("lambda") == F.lit(best))
+
+
+def fit_and_store_tree(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       max_depth: int = 10) -> DataFrame:
+    """Fit the decision tree, store it with the token list its features were
+    built from, and score the test questions with the stored model."""
+    from pyspark.ml.classification import DecisionTreeClassificationModel
+    out = out_dir or run_folder(spark, "question-tree")
+    model, test, tokens = _fit_multiclass(spark, tables_dir, DecisionTreeClassifier(maxDepth=max_depth, seed=1234))
+    save_model(model, tokens, spark, out)
+    return _prob_of_prediction(DecisionTreeClassificationModel.load(f"{out}/model").transform(test))
+
+
+def fit_forest_with_importances(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                trees: int = 100) -> DataFrame:
+    """Fit the forest once, write each token's feature importance, and score
+    the test questions."""
+    out = out_dir or run_folder(spark, "question-forest")
+    model, test, tokens = _forest(spark, tables_dir, trees)
+    imp = model.featureImportances.toArray()
+    spark.createDataFrame([(t, float(imp[i])) for i, t in enumerate(tokens)],
+                          "token string, importance double").write.mode("overwrite").parquet(f"{out}/importances")
+    return _prob_of_prediction(model.transform(test))

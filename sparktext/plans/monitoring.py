@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktext.operators.ordering import exact_percentiles, running_sums
-from sparktext.session import read_table
+from sparktext.session import read_table, run_folder, shared_dir
 from sparktext.sources.prediction_logs import PREDICTION_COLUMNS, clean_predictions
+from sparktext.streaming import sinks
 
 CUTOVER = "2026-03-16 00:00:00"
 LEVELS = ["DEBUG", "INFO", "WARNING", "ERROR", "CRITICAL"]
@@ -545,3 +546,14 @@ def service_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edges.groupBy("caller", F.col("service").alias("callee")).agg(
         F.count(F.lit(1)).alias("calls"), F.count_distinct("trace_id").alias("traces"),
         F.avg(_ms("end_ts", "start_ts")).alias("avg_ms"))
+
+
+def store_prediction_logs(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Deduplicate redelivered records and upsert them into the clean table at
+    ``target``, keyed by log_id and partitioned by event date. Late records
+    land in their event date's partition; rerunning with the same input
+    leaves the table unchanged. Returns the table."""
+    out = target or run_folder(spark, "predictions")
+    rows = predictions(spark, tables_dir).select(*PREDICTION_COLUMNS).withColumn("event_date", F.to_date("ts"))
+    sinks.merge_by_key(rows, out, "log_id", "event_date", staging_root=shared_dir(spark))
+    return spark.read.parquet(out).select(*PREDICTION_COLUMNS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sparktext.functions.hashing import seeded_unit
 from sparktext.operators import vectors as VO
 from sparktext.plans import corpus as CP
-from sparktext.session import read_table
+from sparktext.session import read_table, run_folder
 from sparktext.sources import vectors as SV
 from sparktext.sources.staging import stage
 
@@ -164,3 +164,21 @@ def knn_classify_embeddings(spark: SparkSession, tables_dir: str, k: int = 5, te
     best = tally.groupBy("query_key").agg(F.min(F.struct(-F.col("_n"), F.col("_l"))).alias("_b"))
     return test.join(best, on="query_key", how="left").select(
         F.col("query_key").alias("vec_id"), "label", F.col("_b._l").alias("predicted"))
+
+
+def store_word_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the vectors; write the clean table to ``<out_dir>/vectors`` and
+    the rejects with their reason to ``<out_dir>/rejects``; return the clean table."""
+    out = out_dir or run_folder(spark, "word-vectors")
+    write_clean_vectors(spark, tables_dir, out)
+    return spark.read.parquet(f"{out}/vectors").select("word_id", "word", "vector")
+
+
+def export_word_vectors_file(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean vectors as one text file in word_id order (words the
+    format cannot hold are skipped) and return the written lines with their
+    word ids."""
+    out = out_dir or run_folder(spark, "vector-export")
+    clean = stage(clean_vectors(spark, tables_dir), "export_vectors")
+    SV.write_word_vectors(clean, f"{out}/vectors.txt", single_file=True)
+    return SV.vector_lines(clean)

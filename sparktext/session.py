@@ -59,3 +59,9 @@ def ensure_checkpoint_dir(spark: SparkSession, path: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Load one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's output under the shared folder."""
+    import uuid
+    return f"{shared_dir(spark).rstrip('/')}/sparktext-runs/{name}-{uuid.uuid4().hex}"

@@ -10,19 +10,20 @@ from tests.helpers import compare, data_dir, duck
 
 CASES = [
     (corpus.review_corpus, corpus_sql.LOAD_REVIEW_CORPUS_SQL),
-    (corpus.question_corpus, corpus_sql.LOAD_QUESTION_CORPUS_SQL),
+    (corpus.store_review_corpus, corpus_sql.LOAD_REVIEW_CORPUS_SQL),
+    (corpus.store_question_corpus, corpus_sql.LOAD_QUESTION_CORPUS_SQL),
     (corpus.corpus_split_summary, corpus_sql.CORPUS_SPLIT_SUMMARY_SQL),
     (corpus.token_frequencies, corpus_sql.TOKEN_FREQUENCIES_SQL),
     (corpus.cased_token_frequencies, corpus_sql.CASED_TOKEN_FREQUENCIES_SQL),
     (corpus.tokenized_reviews, corpus_sql.TOKENIZED_REVIEWS_SQL),
-    (corpus.review_vocab, corpus_sql.REVIEW_VOCAB_SQL),
+    (corpus.store_review_vocab, corpus_sql.REVIEW_VOCAB_SQL),
     (corpus.review_vocab_coverage, corpus_sql.REVIEW_VOCAB_COVERAGE_SQL),
-    (corpus.encode_reviews, corpus_sql.ENCODE_REVIEWS_SQL),
+    (corpus.store_encoded_reviews, corpus_sql.ENCODE_REVIEWS_SQL),
     (corpus.decode_ids, corpus_sql.DECODE_IDS_SQL),
     (corpus.cnn_inputs, corpus_sql.CNN_INPUTS_SQL),
-    (corpus.label_vocab_encode, corpus_sql.LABEL_VOCAB_ENCODE_SQL),
+    (corpus.store_label_vocab_encode, corpus_sql.LABEL_VOCAB_ENCODE_SQL),
     (corpus.class_balance, corpus_sql.CLASS_BALANCE_SQL),
-    (monitoring.ingest_prediction_logs, monitoring_sql.INGEST_PREDICTION_LOGS_SQL),
+    (monitoring.store_prediction_logs, monitoring_sql.INGEST_PREDICTION_LOGS_SQL),
     (monitoring.log_triage, monitoring_sql.LOG_TRIAGE_SQL),
     (monitoring.latency_percentiles, monitoring_sql.LATENCY_PERCENTILES_SQL),
     (monitoring.traffic_summary, monitoring_sql.TRAFFIC_SUMMARY_SQL),
@@ -54,9 +55,9 @@ CASES = [
     (chat_usage.llm_latency, chat_usage_sql.LLM_LATENCY_SQL),
     (chat_usage.llm_context_usage, chat_usage_sql.LLM_CONTEXT_USAGE_SQL),
     (chat_usage.llm_quality_proxies, chat_usage_sql.LLM_QUALITY_PROXIES_SQL),
-    (chat_usage.redact_prompts, chat_usage_sql.REDACT_PROMPTS_SQL),
+    (chat_usage.store_redacted_prompts, chat_usage_sql.REDACT_PROMPTS_SQL),
     (chat_usage.correlations, chat_usage_sql.CORRELATIONS_SQL),
-    (vectors.load_word_vectors, vectors_sql.LOAD_WORD_VECTORS_SQL),
+    (vectors.store_word_vectors, vectors_sql.LOAD_WORD_VECTORS_SQL),
     (vectors.nearest_words, vectors_sql.NEAREST_WORDS_SQL),
     (vectors.word_analogies, vectors_sql.WORD_ANALOGIES_SQL),
     (vectors.spelling_offset, vectors_sql.SPELLING_OFFSET_SQL),
