@@ -33,7 +33,8 @@ def initial_params(spark: SparkSession, tables_dir: str, vocab: DataFrame, dim:
 
 
 def train_bow(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str, epochs: int = 10,
-              freeze_for: int = 0, batch_size: int = 256, lr: float = 0.005, seed: int = 1234) -> DataFrame:
+              freeze_for: int = 0, batch_size: int = 256, lr: float = 0.005, seed: int = 1234,
+              max_steps_per_epoch: int = 64) -> DataFrame:
     """Train on the train split, record history after each epoch, checkpoint
     the weights whenever validation loss beats every earlier epoch, restore
     the kept checkpoint and score the test split."""
@@ -44,7 +45,9 @@ def train_bow(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str, e
     opt = T.Adam(lr=lr)
     train = enc.where(F.col("split") == "train")
     n_train = train.count()
-    steps = max(1, int(np.ceil(n_train / batch_size)))
+    # One Spark job per step: on a large training split the global batch grows
+    # so that an epoch never takes more than ``max_steps_per_epoch`` jobs.
+    steps = max(1, min(int(np.ceil(n_train / batch_size)), max_steps_per_epoch))
     evaluated = enc.where(F.col("split").isin("train", "valid"))
     history = []
     best_loss = None
