@@ -42,13 +42,15 @@ def piece_table(vocab: DataFrame, first_id: int = 2, max_suffix: int = 3) -> Dat
     return specials.unionByName(words)
 
 
-def segment(word: str, pieces: dict[str, int], max_initial: int) -> list[str]:
-    """Greedy longest match; a word with an unmatched position becomes [UNK]."""
+def segment(word: str, pieces: dict[str, int], max_initial: int, max_continuation: int = 3) -> list[str]:
+    """Greedy longest match; a word with an unmatched position becomes [UNK].
+    ``max_initial`` and ``max_continuation`` are the longest word-initial and
+    continuation pieces (without '##') in the table, bounding each search."""
     out = []
     start = 0
     n = len(word)
     while start < n:
-        end = min(n, start + max_initial) if start == 0 else min(n, start + 3)
+        end = min(n, start + (max_initial if start == 0 else max_continuation))
         found = None
         while end > start:
             cand = word[start:end] if start == 0 else "##" + word[start:end]
@@ -70,10 +72,11 @@ def tokenize_pieces(df: DataFrame, pieces: DataFrame, key: str, words_col: str =
         raise ValueError(f"piece table of {n} rows is too large to broadcast")
     table = {r["piece"]: int(r["id"]) for r in pieces.collect()}
     longest = max((len(p) for p in table if not p.startswith("##")), default=1)
-    bc = df.sparkSession.sparkContext.broadcast((table, longest))
+    longest_cont = max((len(p) - 2 for p in table if p.startswith("##")), default=1)
+    bc = df.sparkSession.sparkContext.broadcast((table, longest, longest_cont))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocab, width = bc.value
+        vocab, width, cont_width = bc.value
         memo: dict[str, list[str]] = {}
         for pdf in batches:
             all_pieces, all_ids = [], []
@@ -82,7 +85,7 @@ def tokenize_pieces(df: DataFrame, pieces: DataFrame, key: str, words_col: str =
                 for w in (words if words is not None else []):
                     seg = memo.get(w)
                     if seg is None:
-                        seg = segment(w, vocab, width)
+                        seg = segment(w, vocab, width, cont_width)
                         memo[w] = seg
                     ps.extend(seg)
                 all_pieces.append(ps)
