@@ -48,3 +48,32 @@ def test_stream_scoring_survives_restart(spark, tmp_path):
     for key, (cls, prob) in want.items():
         assert got[key][0] == cls
         assert abs(got[key][1] - prob) < 1e-9
+
+
+def test_stream_metrics_restart_equals_batch(spark, tmp_path):
+    from sparktext.plans import streams_sql
+    from sparktext.streaming import jobs
+    from tests.helpers import duck, norm
+
+    tables = data_dir("sf0.001")
+    logs = spark.read.parquet(f"{tables}/prediction_logs.parquet")
+    cut = logs.selectExpr("percentile_approx(received_at, 0.5) AS c").first()["c"]
+    src = tmp_path / "src"
+    src.mkdir()
+    area = str(tmp_path / "area")
+    _drop_file(logs.where(F.col("received_at") <= F.lit(cut)), str(tmp_path / "a"), src, "first")
+
+    def run():
+        return jobs.run_stream_metrics(spark, sinks.file_stream(spark, str(src), logs.schema), area)
+
+    run()
+    _drop_file(logs.where(F.col("received_at") > F.lit(cut)), str(tmp_path / "b"), src, "second")
+    cols = ["service", "window_start", "requests", "errors", "mean_latency"]
+    got = sorted(tuple(norm(r[c]) for c in cols) for r in run().collect())
+    res = duck(tables).execute(streams_sql.STREAM_PREDICTION_METRICS_SQL)
+    names = [d[0] for d in res.description]
+    want = sorted(tuple(norm(row[names.index(c)]) for c in cols) for row in res.fetchall())
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:4] == w[:4]
+        assert (g[4] is None and w[4] is None) or abs(g[4] - w[4]) < 1e-9
