@@ -239,3 +239,27 @@ def store_label_vocab_encode(spark: SparkSession, tables_dir: str, out_dir: str
     C.write_table(C.label_table(questions, "coarse"), f"{out}/labels")
     labels = spark.read.parquet(f"{out}/labels")
     return C.encode_labels_strict(questions, labels, "coarse").select("question_id", "label_id")
+
+
+def review_rejects_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(review_id, split, reason): labelled reviews kept out of the corpus, with
+    why (null_text, blank_text, bad_label), so a data team can see what the
+    acceptance rules remove from each original split."""
+    reviews = read_table(spark, tables_dir, "reviews")
+    _, rejects = C.load_review_corpus(reviews)
+    return rejects.join(reviews.select("review_id", "split"), on="review_id").select("review_id", "split", "reason")
+
+
+QUESTION_MIN_FREQ = 2
+
+
+def question_vocab_coverage(spark: SparkSession, tables_dir: str, min_freq: int = QUESTION_MIN_FREQ) -> DataFrame:
+    """(split, documents, tokens, unknown, unknown_share) for the question
+    corpus under a vocabulary of its train split's basic tokens seen at least
+    ``min_freq`` times: how much of held-out text the vocabulary misses."""
+    rows = question_corpus(spark, tables_dir).select(
+        F.col("question_id"), "split", basic_tokens(F.col("text")).alias("tokens"))
+    vocab = stage(V.build_vocab(V.token_frequencies(rows.where(F.col("split") == "train")), min_freq=min_freq),
+                  "question_vocab")
+    return V.vocab_coverage(rows, vocab, key="question_id").select(
+        "split", "documents", "tokens", "unknown", "unknown_share")

@@ -116,3 +116,26 @@ SELECT token, freq, row_number() OVER (ORDER BY freq DESC, token COLLATE "C") AS
 
 TOKENIZED_REVIEWS_SQL = "WITH " + TOKENS_CTE + """
 SELECT review_id, split, label::INT AS label, tokens FROM toks"""
+
+REVIEW_REJECTS_SQL = """
+SELECT review_id, split,
+       CASE WHEN text IS NULL THEN 'null_text'
+            WHEN regexp_matches(text, '^\\s*$') THEN 'blank_text'
+            ELSE 'bad_label' END AS reason
+FROM reviews
+WHERE split IN ('train', 'test')
+  AND (text IS NULL OR regexp_matches(text, '^\\s*$') OR label IS NULL
+       OR lower(regexp_replace(label, '^\\s+|\\s+$', '', 'g')) NOT IN ('pos', 'neg'))"""
+
+QUESTION_VOCAB_COVERAGE_SQL = f"""
+WITH q AS (SELECT question_id, split, {BASIC_TOKENS.format(t='text')} AS tokens FROM questions),
+f AS (SELECT t AS token, count(*) AS freq FROM (SELECT unnest(tokens) AS t FROM q WHERE split = 'train') GROUP BY t),
+vocab AS (SELECT token FROM f WHERE freq >= 2 UNION SELECT '<unk>' UNION SELECT '<pad>'),
+occ AS (SELECT split, unnest(tokens) AS token FROM q),
+per_split AS (
+  SELECT o.split, count(*) AS tokens, count(*) FILTER (WHERE v.token IS NULL) AS unknown
+  FROM occ o LEFT JOIN vocab v ON o.token = v.token GROUP BY o.split),
+docs AS (SELECT split, count(*) AS documents FROM q GROUP BY split)
+SELECT d.split, d.documents, coalesce(p.tokens, 0) AS tokens, coalesce(p.unknown, 0) AS unknown,
+       CASE WHEN coalesce(p.tokens, 0) = 0 THEN NULL ELSE p.unknown / p.tokens END AS unknown_share
+FROM docs d LEFT JOIN per_split p USING (split)"""

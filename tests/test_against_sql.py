@@ -16,6 +16,8 @@ CASES = [
     (corpus.token_frequencies, corpus_sql.TOKEN_FREQUENCIES_SQL),
     (corpus.cased_token_frequencies, corpus_sql.CASED_TOKEN_FREQUENCIES_SQL),
     (corpus.tokenized_reviews, corpus_sql.TOKENIZED_REVIEWS_SQL),
+    (corpus.review_rejects_table, corpus_sql.REVIEW_REJECTS_SQL),
+    (corpus.question_vocab_coverage, corpus_sql.QUESTION_VOCAB_COVERAGE_SQL),
     (corpus.store_review_vocab, corpus_sql.REVIEW_VOCAB_SQL),
     (corpus.review_vocab_coverage, corpus_sql.REVIEW_VOCAB_COVERAGE_SQL),
     (corpus.store_encoded_reviews, corpus_sql.ENCODE_REVIEWS_SQL),
