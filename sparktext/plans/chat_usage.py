@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparktext.operators.ordering import exact_percentiles
 from sparktext.plans.monitoring import pearson
-from sparktext.session import read_table, run_folder
+from sparktext.session import read_table, run_folder, spread
 
 
 def price_intervals(prices: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def redact(text_col: str, rules=REDACTIONS):
 
 
 def redact_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    calls = read_table(spark, tables_dir, "llm_calls")
+    calls = spread(read_table(spark, tables_dir, "llm_calls").select("call_id", "prompt"))
     text, count = redact("prompt")
     return calls.select("call_id", text.alias("prompt_redacted"), count.alias("redactions"))
 

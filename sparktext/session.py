@@ -57,15 +57,17 @@ def ensure_checkpoint_dir(spark: SparkSession, path: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Load one Parquet table ``<tables_dir>/<name>.parquet`` (see ``spread``)."""
-    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+    """Load one Parquet table ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the session's default parallelism when a scan yields
     fewer partitions, as a file stored in one row group does, so heavy
-    per-row work such as tokenizing long texts uses every core. A table that
-    already scans in that many partitions passes through with no shuffle."""
+    per-row work uses every core. A table that already scans in that many
+    partitions passes through with no shuffle. Use it only before work that
+    outweighs the extra exchange, such as regular-expression masking of long
+    texts; for light per-row work the exchange costs more than it saves."""
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df

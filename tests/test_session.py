@@ -1,5 +1,5 @@
-"""Reading tables: one-row-group scans are spread over the cores, wide scans
-are left alone, and the rows are the same either way."""
+"""Spreading a narrow scan over the cores: wide scans are left alone, and the
+rows are the same either way."""
 
 from sparktext.session import read_table, spread
 from tests.helpers import data_dir
@@ -14,9 +14,9 @@ def test_narrow_scan_is_spread_and_wide_scan_is_kept(spark):
     assert spread(wide).rdd.getNumPartitions() == target + 3
 
 
-def test_read_table_keeps_every_row(spark):
+def test_spread_table_keeps_every_row(spark):
     path = data_dir("sf0.001")
     raw = spark.read.parquet(f"{path}/reviews.parquet")
-    table = read_table(spark, path, "reviews")
+    table = spread(read_table(spark, path, "reviews"))
     assert table.count() == raw.count()
     assert table.exceptAll(raw).count() == 0
