@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the chat-call jobs return."""
+"""SQL in the DuckDB dialect stating what the chat-call jobs return."""
 
 COST_CTE = """
 pr AS (SELECT DISTINCT model, valid_from, input_per_1k, output_per_1k, cached_per_1k FROM model_prices),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect, tables registered as views by name) stating
+"""SQL in the DuckDB dialect (tables registered as views by name) stating
 what the corpus jobs return."""
 
 UNIT = "('0x' || substr(md5({s}), 1, 8))::BIGINT / 4294967296.0"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the monitoring jobs return."""
+"""SQL in the DuckDB dialect stating what the monitoring jobs return."""
 
 PRED_CTE = """
 p AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the pooled scorers, the
+"""SQL in the DuckDB dialect stating what the pooled scorers, the
 predictions and the evaluation jobs return. Weights are rebuilt from md5."""
 
 from sparktext.plans.corpus_sql import TOKENS_CTE, UNIT

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the sequence jobs return."""
+"""SQL in the DuckDB dialect stating what the sequence jobs return."""
 
 from sparktext.plans.corpus_sql import BASIC_TOKENS, CLEAN_REVIEWS_CTE, TOKENS_CTE, UNIT
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final tables of the streaming jobs."""
+"""SQL in the DuckDB dialect for the final tables of the streaming jobs."""
 
 from sparktext.plans.monitoring_sql import PRED_CTE, SUSTAINED_ALERTS_SQL
 

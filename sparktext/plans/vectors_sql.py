@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the word-vector jobs return."""
+"""SQL in the DuckDB dialect stating what the word-vector jobs return."""
 
 from sparktext.plans.corpus_sql import TOKENS_CTE, UNIT
 
