@@ -52,3 +52,18 @@ def test_vector_export_round_trip(spark, tmp_path):
     assert written == clean
     order = [r["word"] for r in back.orderBy("word_id").collect()]
     assert order == [r["word"] for r in lines.orderBy("word_id").collect()]
+
+
+def test_tree_is_stored_with_its_tokens_and_forest_importances_sum_to_one(spark, tmp_path):
+    from sparktext.plans import estimators
+    tables = data_dir("sf0.01")
+    tree_dir, forest_dir = str(tmp_path / "tree"), str(tmp_path / "forest")
+    scored = estimators.fit_and_store_tree(spark, tables, tree_dir)
+    tests = corpus.question_corpus(spark, tables).where(F.col("split") == "test").count()
+    assert scored.count() == tests
+    tokens = spark.read.parquet(f"{tree_dir}/tokens")
+    assert tokens.count() > 0 and sorted(tokens.columns) == ["feature", "token"]
+    estimators.fit_forest_with_importances(spark, tables, forest_dir, trees=10).count()
+    imp = spark.read.parquet(f"{forest_dir}/importances")
+    assert imp.where(F.col("importance") < 0).count() == 0
+    assert abs(imp.agg(F.sum("importance")).first()[0] - 1.0) < 1e-9
