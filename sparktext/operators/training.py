@@ -2,7 +2,7 @@
 
 Each optimisation step is one Spark job over a persisted table of encoded
 rows: every task computes the partial gradient of its rows against the
-broadcast parameters, gradients are summed by (parameter, row, position) on
+broadcast parameters, gradient arrays are summed per (parameter, row) on
 the cluster, and only parameter-sized arrays come back to the Spark driver,
 which applies the Adam update. History and weights are written as tables."""
 
@@ -108,25 +108,35 @@ def gradient_job(rows: DataFrame, params: BowParams, train_embeddings: bool) ->
 
 
 def summed_gradients(grads: DataFrame) -> pd.DataFrame:
-    """Sum partial gradients across tasks on the cluster; parameter-sized result."""
-    long = grads.select("name", "row", F.posexplode("g").alias("pos", "v"))
-    return long.groupBy("name", "row", "pos").agg(F.sum("v").alias("v")).toPandas()
+    """Sum partial gradients across tasks on the cluster, whole arrays per
+    (parameter, row): each row gathers at most one partial array per task, so
+    the merge is bounded, and only parameter-sized rows reach the Spark driver."""
+    merged = grads.groupBy("name", "row").agg(F.collect_list("g").alias("_parts"))
+    total = F.aggregate(F.slice("_parts", 2, F.greatest(F.size("_parts") - 1, F.lit(0))),
+                        F.element_at("_parts", 1), lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
+    return merged.select("name", "row", total.alias("g")).toPandas()
+
+
+def _one(summed: pd.DataFrame, name: str) -> np.ndarray | None:
+    sub = summed[summed["name"] == name]
+    return None if sub.empty else np.asarray(sub["g"].iloc[0], dtype=np.float64)
 
 
 def apply_step(params: BowParams, summed: pd.DataFrame, opt: Adam, train_embeddings: bool) -> tuple[float, float, float]:
-    stats = summed[summed["name"] == "_stats"].sort_values("pos")["v"].to_numpy()
+    """One Adam update from summed gradients; a step whose slice held no rows
+    changes nothing."""
+    stats = _one(summed, "_stats")
+    if stats is None or stats[2] == 0:
+        return 0.0, 0.0, 0.0
     loss_sum, right, n = stats
     opt.t += 1
-    g_fc = np.zeros_like(params.fc)
-    sub = summed[summed["name"] == "fc"]
-    g_fc.ravel()[sub["pos"].to_numpy()] = sub["v"].to_numpy() / n
-    g_b = np.zeros_like(params.fc_b)
-    sub = summed[summed["name"] == "fc_b"]
-    g_b[sub["pos"].to_numpy()] = sub["v"].to_numpy() / n
+    g_fc = _one(summed, "fc").reshape(params.fc.shape) / n
+    g_b = _one(summed, "fc_b") / n
     if train_embeddings:
         g_e = np.zeros_like(params.emb)
         sub = summed[summed["name"] == "emb"]
-        g_e[sub["row"].to_numpy(), sub["pos"].to_numpy()] = sub["v"].to_numpy() / n
+        if not sub.empty:
+            g_e[sub["row"].to_numpy()] = np.stack(sub["g"].to_numpy()) / n
         g_e[params.pad_id] = 0.0
         opt.step("emb", params.emb, g_e)
         params.emb[params.pad_id] = 0.0
