@@ -67,3 +67,18 @@ def test_tree_is_stored_with_its_tokens_and_forest_importances_sum_to_one(spark,
     imp = spark.read.parquet(f"{forest_dir}/importances")
     assert imp.where(F.col("importance") < 0).count() == 0
     assert abs(imp.agg(F.sum("importance")).first()[0] - 1.0) < 1e-9
+
+
+def test_people_lines_are_accepted_or_quarantined_once(spark, tmp_path):
+    from sparktext.plans import ingest
+    out = str(tmp_path / "people")
+    accepted = ingest.store_people_files(spark, _tables(), out)
+    rejected = spark.read.parquet(f"{out}/quarantine")
+    lines = spark.read.parquet(f"{_tables()}/corpus_lines.parquet")
+    header_skips = lines.count() - accepted.count() - rejected.count()
+    assert header_skips >= 0
+    assert accepted.join(rejected, "line_id").count() == 0
+    assert rejected.where(F.col("reason").isNull()).count() == 0
+    leftover = lines.join(accepted, "line_id", "left_anti").join(rejected, "line_id", "left_anti")
+    # Only header lines (line 1 of a CSV or TSV file) may be neither accepted nor rejected.
+    assert leftover.where((F.col("line_no") != 1) | F.col("file").endswith(".json")).count() == 0
