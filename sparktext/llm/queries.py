@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktext.llm import mixing, placement, quality
+from sparktext.llm import line_index, mixing, placement, quality, simhash
 from sparktext.llm.text import word_count
 from sparktext.session import read_table
 from sparktext.sources.staging import stage
@@ -34,3 +34,15 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training shard of every document."""
     return placement.place(read_table(spark, tables_dir, "documents").select("doc_id"), "doc_id", SHARDS)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and the smallest document it is a near copy of."""
+    found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), "doc_id", "text")
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of every document are shared by ten or more, and a digest of the others."""
+    cleaned = line_index.drop_shared_lines(read_table(spark, tables_dir, "documents"), "doc_id", "text")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
