@@ -31,12 +31,12 @@ def components(links: DataFrame) -> DataFrame:
     plans stay short and lost executors cost one round at most."""
     edges = stage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .distinct(), "links")
-    print_before = None
+    before = None
     while True:
         mark = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if mark == print_before:
+        if mark == before:
             break
-        print_before = mark
+        before = mark
         both = edges.union(edges.select("b", "a"))
         edges = stage(_to_smallest(_to_smallest(both, False), True), "links")
     return edges.toDF("node", "component").union(edges.select("b", "b").distinct())

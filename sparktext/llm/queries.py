@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktext.llm import line_index, mixing, placement, quality, simhash
+from sparktext.llm import (archives, decontamination, language, line_index, mixing, placement, quality, secret_scan,
+                            simhash, substrings)
 from sparktext.llm.text import word_count
-from sparktext.session import read_table
+from sparktext.session import read_table, run_folder
 from sparktext.sources.staging import stage
 
 #: Names of the training shards that documents are placed on.
@@ -46,3 +47,40 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
     """How many lines of every document are shared by ten or more, and a digest of the others."""
     cleaned = line_index.drop_shared_lines(read_table(spark, tables_dir, "documents"), "doc_id", "text")
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds passwords, access keys, long hexadecimal strings and other secrets."""
+    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents"), "doc_id", "text")
+    base = ("assign", "access", "hex")
+    counts = [secret_scan.count_of(F.col("secrets"), kind).alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts,
+                        F.sha2(secret_scan.span_list(F.col("secrets"), base), 256).alias("base_sha256"),
+                        secret_scan.span_list(F.col("secrets")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every page in web archives and return what they hold, read back and validated."""
+    folder = run_folder(spark, "archives")
+    archives.write_archives(read_table(spark, tables_dir, "pages"), "page_id", "url", "html", folder)
+    return archives.read_archives(spark, folder).select(
+        F.col("record_key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"), "problem")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold most of a benchmark item, with the item and its covered share."""
+    return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), "doc_id", "text",
+                                      read_table(spark, tables_dir, "benchmark"), "item_id", "text")
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every page, by its text, declared language, address and host."""
+    model = language.fit(read_table(spark, tables_dir, "documents"), "doc_id", "text", "lang")
+    return language.identify(read_table(spark, tables_dir, "pages"), "page_id", "url", "html", model)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without the 50-byte strings that earlier documents hold."""
+    kept = substrings.drop_repeats(read_table(spark, tables_dir, "documents"), "doc_id", "text")
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
