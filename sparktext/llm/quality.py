@@ -29,8 +29,8 @@ def _occurrences(text: Column, character: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(character), F.lit("")))
 
 
-def failing_lines(lines: Column) -> Column:
-    """For each of ``lines`` whether it is punctuation, navigation or boilerplate.
+def judged_lines(lines: Column) -> Column:
+    """Each of ``lines`` (line), and whether it is punctuation, navigation or boilerplate (fails).
 
     Words are counted by the spaces between them. Punctuation: more than one
     symbol or double exclamation mark for four words. Navigation: a separator for three words and two at
@@ -38,7 +38,7 @@ def failing_lines(lines: Column) -> Column:
     def measure(line: Column) -> Column:
         separators = sum((_occurrences(line, c) for c in SEPARATORS[1:]), _occurrences(line, SEPARATORS[0]))
         return F.struct(
-            (_occurrences(line, " ") + 1).alias("words"), (F.regexp_count(line, F.lit(MARKS)) + _occurrences(line, "!!") / 2).alias("marks"),
+            line.alias("line"), (_occurrences(line, " ") + 1).alias("words"), (F.regexp_count(line, F.lit(MARKS)) + _occurrences(line, "!!") / 2).alias("marks"),
             separators.alias("separators"), F.right(F.rtrim(line), F.lit(1)).alias("last"),
             F.length(line).alias("length"), F.lower(line).alias("lower"))
 
@@ -48,7 +48,7 @@ def failing_lines(lines: Column) -> Column:
         furniture = F.lit(False)
         for phrase in BOILERPLATE:
             furniture = furniture | F.contains(x.lower, F.lit(phrase))
-        return (x.marks * 4 > x.words) | menu | entry | furniture
+        return F.struct(x.line.alias("line"), ((x.marks * 4 > x.words) | menu | entry | furniture).alias("fails"))
 
     return F.transform(F.transform(lines, measure), fails)
 
@@ -84,21 +84,25 @@ def assess(rows: DataFrame, key: str, text: str, min_words: int = 50, max_repeat
     and at most ``max_lost_pct`` percent of the characters in words were in
     failing lines. A null text counts as empty, and is rejected."""
     base = rows.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("_t"))
-    split = base.withColumn("_w", words(F.col("_t"))).withColumn("_lines", F.split("_t", "\n", -1)) \
-        .withColumn("_full", F.filter("_lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]"))) \
-        .withColumn("_bad", failing_lines(F.col("_lines")))
+    split = base.withColumn("_w", words(F.col("_t")))\
+        .withColumn("_full", F.filter(F.split("_t", "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))) \
+        .withColumn("_lines", judged_lines(F.split("_t", "\n", -1)))
     counted = _repeated_words(split).select(
         key, "n_repeat_words", F.size("_w").cast("long").alias("n_words"),
         F.length(F.array_join("_w", "")).cast("long").alias("word_chars"),
         F.regexp_count("_t", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("_full") - F.size(F.array_distinct("_full"))).cast("long").alias("n_dup_lines"),
-        F.expr("filter(_lines, (x, i) -> get(_bad, i))").alias("_removed"),
-        F.expr("array_join(filter(_lines, (x, i) -> NOT get(_bad, i)), '\n')").alias("cleaned"))
+        F.expr("filter(_lines, x -> x.fails).line").alias("_removed"),
+        F.expr("array_join(filter(_lines, x -> NOT x.fails).line, '\n')").alias("cleaned"))
     lost = F.length(F.regexp_replace(F.array_join("_removed", ""), r"[\x20\x09-\x0D]+", "")).cast("long")
     judged = counted.withColumn("lost_chars", lost).withColumn("n_failed_lines", F.size("_removed").cast("long")) \
         .withColumn("base_failed", (F.col("n_words") < min_words)
                     | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeat_pct))
+    # A filter on the verdict would move below these steps and repeat them for
+    # each word; it stays above an expression that isn't deterministic.
+    once = F.monotonically_increasing_id() >= 0
     return judged.select(
         key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "n_failed_lines",
         "lost_chars", "cleaned",
-        (~F.col("base_failed") & (F.col("lost_chars") * 100 <= F.col("word_chars") * max_lost_pct)).alias("kept"))
+        (~F.col("base_failed") & (F.col("lost_chars") * 100 <= F.col("word_chars") * max_lost_pct)
+         & once).alias("kept"))
