@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,30 +136,32 @@ def _deal_pieces(length: int, buckets: int):
     def run(texts: pa.Table, shared: pa.Table) -> pa.Table:
         known = _unpack(shared, "owners", np.int64).astype(np.uint64) * BASE ^ mix(_unpack(shared, "seeds", np.uint64))
         known.sort()
-        result = []
-        if not len(known) or not texts.num_rows:
-            return pa.table({n: pa.array([], t) for n, t in zip(
-                ["bucket", "owners", "keys", "starts", "seeds", "sizes", "texts"], [pa.int32()] + [pa.binary()] * 6)})
         owner, key = texts.column("owner").to_numpy(), texts.column("rank").to_numpy()
-        for data, ends, numbers, offsets in _blocks(texts.column("text")):
+        columns: list[list[np.ndarray]] = [[] for _ in range(6)]
+        pieces: list[bytes] = []
+        for data, ends, numbers, offsets in _blocks(texts.column("text")) if len(known) else ():
             text, starts, stops, seeds = _seeds(data, ends, length)
             number, bucket = numbers[text], (seeds >> np.uint64(32)) % np.uint64(buckets)
             wanted = owner[number].astype(np.uint64) * BASE ^ mix(bucket << np.uint64(32) | seeds & np.uint64(0xFFFFFFFF))
             at = np.searchsorted(known, wanted)
             held = np.flatnonzero(known[np.minimum(at, len(known) - 1)] == wanted)
-            held = held[np.argsort(bucket[held], kind="stable")]
-            if not len(held):
-                continue
             own_start = starts[held] - (ends - np.diff(ends, prepend=0))[text[held]] + offsets[text[held]]
-            cuts = np.flatnonzero(np.diff(bucket[held])) + 1
+            for column, values in zip(columns, (
+                    bucket[held], owner[number[held]], key[number[held]], own_start.astype(np.int64),
+                    seeds[held].astype(np.uint32), (stops - starts)[held].astype(np.int32))):
+                column.append(values)
             raw = data.tobytes()
-            joined = [b"".join(raw[a:b] for a, b in zip(starts[part].tolist(), stops[part].tolist()))
-                      for part in np.split(held, cuts)]
-            batch = _deal(bucket[held], [owner[number[held]], key[number[held]], own_start.astype(np.int64),
-                                         seeds[held].astype(np.uint32), (stops - starts)[held].astype(np.int32)],
-                          ["bucket", "owners", "keys", "starts", "seeds", "sizes"])
-            result.append(batch.append_column("texts", pa.array(joined, pa.binary())))
-        return pa.Table.from_batches(result) if result else run(texts.slice(0, 0), shared)
+            pieces += [raw[a:b] for a, b in zip(starts[held].tolist(), stops[held].tolist())]
+        if not pieces:
+            return pa.table({n: pa.array([], t) for n, t in zip(
+                ["bucket", "owners", "keys", "starts", "seeds", "sizes", "texts"], [pa.int32()] + [pa.binary()] * 6)})
+        bucket, *arrays = (np.concatenate(c) for c in columns)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+        compressor = zstandard.ZstdCompressor(level=1)
+        joined = [compressor.compress(b"".join(pieces[i] for i in part.tolist())) for part in np.split(order, cuts)]
+        batch = _deal(bucket, arrays, ["bucket", "owners", "keys", "starts", "seeds", "sizes"])
+        return pa.Table.from_batches([batch.append_column("texts", pa.array(joined, pa.binary()))])
     return run
 
 
@@ -180,7 +183,7 @@ def _find_repeats(length: int, buckets: int):
     def run(table: pa.Table) -> pa.Table:
         owners, keys, places = (_unpack(table, c, np.int64) for c in ("owners", "keys", "starts"))
         seeds, sizes = _unpack(table, "seeds", np.uint32), _unpack(table, "sizes", np.int32).astype(np.int64)
-        text = b"".join(table.column("texts").to_pylist())
+        text = b"".join(map(zstandard.ZstdDecompressor().decompress, table.column("texts").to_pylist()))
         begin = (np.cumsum(sizes) - sizes).tolist()
         number: dict[tuple[int, bytes], int] = {}
         piece = np.array([number.setdefault((s, text[b:b + n]), len(number))
