@@ -147,8 +147,8 @@ def _deal_pieces(length: int, buckets: int):
             held = np.flatnonzero(known[np.minimum(at, len(known) - 1)] == wanted)
             own_start = starts[held] - (ends - np.diff(ends, prepend=0))[text[held]] + offsets[text[held]]
             for column, values in zip(columns, (
-                    bucket[held], owner[number[held]], key[number[held]], own_start.astype(np.int64),
-                    seeds[held].astype(np.uint32), (stops - starts)[held].astype(np.int32))):
+                    bucket[held], owner[number[held]], key[number[held]], own_start.astype(np.int32),
+                    seeds[held].astype(np.uint32), (stops - starts)[held].astype(np.uint16))):
                 column.append(values)
             raw = data.tobytes()
             pieces += [raw[a:b] for a, b in zip(starts[held].tolist(), stops[held].tolist())]
@@ -181,8 +181,9 @@ def _earliest(text: np.ndarray, sizes: np.ndarray, keys: np.ndarray, length: int
 def _find_repeats(length: int, buckets: int):
     """Sort the pieces of a bucket and send the stretches to remove back to their texts."""
     def run(table: pa.Table) -> pa.Table:
-        owners, keys, places = (_unpack(table, c, np.int64) for c in ("owners", "keys", "starts"))
-        seeds, sizes = _unpack(table, "seeds", np.uint32), _unpack(table, "sizes", np.int32).astype(np.int64)
+        owners, keys = _unpack(table, "owners", np.int64), _unpack(table, "keys", np.int64)
+        places = _unpack(table, "starts", np.int32).astype(np.int64)
+        seeds, sizes = _unpack(table, "seeds", np.uint32), _unpack(table, "sizes", np.uint16).astype(np.int64)
         text = b"".join(map(zstandard.ZstdDecompressor().decompress, table.column("texts").to_pylist()))
         begin = (np.cumsum(sizes) - sizes).tolist()
         number: dict[tuple[int, bytes], int] = {}
@@ -223,14 +224,15 @@ def _find_repeats(length: int, buckets: int):
             at = places[some][entry]
             out.append((owners[some][entry[starts]], at[starts] + within[starts], at[stops] + within[stops] + length))
         owners, starts, ends = (np.concatenate(x) for x in zip(*out))
-        return pa.Table.from_batches([_deal(owners % buckets, [owners, starts, ends],
+        return pa.Table.from_batches([_deal(owners % buckets, [owners, starts.astype(np.int32), ends.astype(np.int32)],
                                             ["home", "owners", "starts", "ends"])])
     return run
 
 
 def _cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
     """The texts without the given stretches."""
-    owners, starts, ends = (_unpack(spans, c, np.int64) for c in ("owners", "starts", "ends"))
+    owners = _unpack(spans, "owners", np.int64)
+    starts, ends = (_unpack(spans, c, np.int32).astype(np.int64) for c in ("starts", "ends"))
     order = np.lexsort((starts, owners))
     owners, starts, ends = owners[order], starts[order], ends[order]
     own = texts.column("owner").to_numpy()
