@@ -199,12 +199,14 @@ def drift_ks(spark: SparkSession, tables_dir: str) -> DataFrame:
     sizes = sizes.where((F.col("base_rows") > 0) & (F.col("current_rows") > 0))
     cum = running_sums(per_value, ["v"], ["nb", "nc"], group=["service", "column_name"])
     gap = cum.join(sizes, on=["service", "column_name"], how="inner").withColumn(
-        "d", F.abs(F.col("cum_nb") / F.col("base_rows") - F.col("cum_nc") / F.col("current_rows")))
+        "d", F.abs(F.col("cum_nb") / F.col("base_rows") - F.col("cum_nc") / F.col("current_rows"))).withColumn(
+        # The same difference in whole numbers, in which equal gaps are equal.
+        "_gap", F.abs(F.col("cum_nb").cast("decimal(19,0)") * F.col("current_rows").cast("decimal(19,0)")
+                      - F.col("cum_nc").cast("decimal(19,0)") * F.col("base_rows").cast("decimal(19,0)")))
     best = gap.groupBy("service", "column_name", "base_rows", "current_rows").agg(
-        F.max(F.struct(F.col("d"), -F.col("v"))).alias("_b"))
+        F.max("d").alias("ks"), F.max(F.struct("_gap", (-F.col("v")).alias("_v"))).alias("_b"))
     return best.select("service", "column_name", F.col("base_rows").cast("long"),
-                       F.col("current_rows").cast("long"),
-                       F.col("_b.d").alias("ks"), (-F.col("_b.col2")).alias("at_value"))
+                       F.col("current_rows").cast("long"), "ks", (-F.col("_b._v")).alias("at_value"))
 
 
 def drift_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,7 +379,7 @@ def flag_outliers(spark: SparkSession, tables_dir: str, k: float = 1.5) -> DataF
 def impute_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = predictions(spark, tables_dir)
     fit = rows.where(F.col("ts") < _cut())
-    med = exact_percentiles(fit, "latency_ms", {"median": 0.5}).select("median")
+    med = exact_percentiles(fit, "latency_ms", {"median": 0.5}).agg(F.max("median").alias("median"))
     mean = fit.agg(F.round(F.avg("input_chars"), 0).cast("int").alias("mean_chars"))
     mode = (fit.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
             .agg(F.min(F.struct(-F.col("_n"), F.col("user_id"))).alias("_m"))

@@ -102,7 +102,7 @@ cum AS (SELECT *, sum(nb) OVER w AS cb, sum(nc) OVER w AS cc, sum(nb) OVER g AS
                        g AS (PARTITION BY service, column_name)),
 d AS (SELECT *, abs(cb / base_rows - cc / current_rows) AS d FROM cum WHERE base_rows > 0 AND current_rows > 0)
 SELECT service, column_name, base_rows::BIGINT AS base_rows, current_rows::BIGINT AS current_rows,
-       max(d) AS ks, arg_min(v, (-d, v)) AS at_value
+       max(d) AS ks, arg_min(v, (-abs(cb * current_rows - cc * base_rows), v)) AS at_value
 FROM d GROUP BY ALL"""
 
 DRIFT_SUMMARY_SQL = "WITH " + PRED_CTE + f""",

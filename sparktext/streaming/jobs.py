@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sparktext.session import shared_dir
-from sparktext.sources.prediction_logs import clean_predictions
+from sparktext.sources.prediction_logs import prediction_records
 from sparktext.streaming import sinks
 
 LATENESS = "72 hours"
@@ -24,13 +24,6 @@ def _area(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/sparktext-streams/{name}-{uuid.uuid4().hex}"
 
 
-def deduplicated_predictions(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Cleaned prediction records with event time ts, duplicates by log_id
-    removed within the watermark."""
-    clean = clean_predictions(stream.withWatermark("ts", lateness))
-    return clean
-
-
 # ---- live service metrics -------------------------------------------------
 
 METRICS_SCHEMA = ("service string, window_start timestamp, requests bigint, rps double, errors bigint, "
@@ -164,7 +157,7 @@ def label_join(predictions: DataFrame, feedback: DataFrame, max_delay: str = "7
                lateness: str = LATENESS, feedback_lateness: str = "1 hour") -> DataFrame:
     """Stream-stream inner join on request_id with ts <= labelled_at <= ts +
     max_delay; the watermarks and the time bound let Spark drop join state."""
-    p = clean_predictions(predictions.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["log_id"])).select(
+    p = prediction_records(predictions.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["log_id"])).select(
         "log_id", F.col("request_id").alias("_rq"), "service", "ts", "predicted_class")
     f = feedback.withWatermark("labelled_at", feedback_lateness).select(
         "feedback_id", "request_id", "true_class", "labelled_at")
