@@ -17,6 +17,6 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path)).cache()
         seen.append({r.doc_id for r in docs.collect()})
         assert docs.columns == columns + (["shard"] if name == "shards" else [])
-    assert {0, 1, 2, 3, 4, 5, 20} <= seen[0] and 101 not in seen[0]
+    assert {0, 1, 2, 3, 4, 5, 20} <= seen[0] and 105 not in seen[0]
     assert 20 not in seen[1] and {0, 2, 3, 4, 5} <= seen[1]
     assert 3 not in seen[2] and {0, 2, 4, 5} <= seen[2]
