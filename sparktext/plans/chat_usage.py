@@ -62,6 +62,18 @@ def _secs(end, start):
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
 
 
+def conversation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost, length, waiting time and warning signs of each conversation. The
+    last call is that of the highest turn, then the latest, then the largest id."""
+    costs = call_costs(read_table(spark, tables_dir, "llm_calls"), read_table(spark, tables_dir, "model_prices"))
+    return costs.groupBy("conversation_id").agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if(F.col("status") != "ok").alias("failed"),
+        F.count_if("truncated").alias("truncated"), F.count_if(F.col("feedback") == -1).alias("negative"),
+        F.sum(F.col("prompt_tokens").cast("long") + F.col("completion_tokens")).alias("tokens"),
+        F.sum("cost").cast("decimal(30,9)").alias("cost"), F.sum(_secs("ended_at", "started_at")).alias("wait_s"),
+        F.max_by("status", F.struct("turn", "started_at", "call_id")).alias("last_status"))
+
+
 def llm_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     calls = read_table(spark, tables_dir, "llm_calls").where(F.col("status") == "ok").select(
         "model", F.to_date("started_at").alias("day"), "completion_tokens",

@@ -19,6 +19,14 @@ SELECT CASE grouping(started_at::DATE, model, user_id) WHEN 0 THEN 'user' WHEN 1
        sum(cost)::DECIMAL(30, 9) AS cost
 FROM c GROUP BY ROLLUP (started_at::DATE, model, user_id)"""
 
+CONVERSATION_SUMMARY_SQL = "WITH " + COST_CTE + """
+SELECT conversation_id, count(*) AS calls, count(*) FILTER (WHERE status <> 'ok') AS failed,
+       count(*) FILTER (WHERE truncated) AS truncated, count(*) FILTER (WHERE feedback = -1) AS negative,
+       sum(prompt_tokens::BIGINT + completion_tokens)::BIGINT AS tokens, sum(cost)::DECIMAL(30, 9) AS cost,
+       sum((epoch_us(ended_at) - epoch_us(started_at)) / 1e6) AS wait_s,
+       list(status ORDER BY turn DESC, started_at DESC, call_id DESC)[1] AS last_status
+FROM c GROUP BY conversation_id"""
+
 LLM_LATENCY_SQL = """
 WITH c AS (SELECT model, started_at::DATE AS day, completion_tokens,
                   (epoch_us(first_token_at) - epoch_us(started_at)) / 1e6 AS ttft,

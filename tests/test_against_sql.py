@@ -54,6 +54,7 @@ CASES = [
     (monitoring.service_dependencies, monitoring_sql.SERVICE_DEPENDENCIES_SQL),
     (chat_usage.llm_call_cost, chat_usage_sql.LLM_CALL_COST_SQL),
     (chat_usage.llm_cost_rollup, chat_usage_sql.LLM_COST_ROLLUP_SQL),
+    (chat_usage.conversation_summary, chat_usage_sql.CONVERSATION_SUMMARY_SQL),
     (chat_usage.llm_latency, chat_usage_sql.LLM_LATENCY_SQL),
     (chat_usage.llm_context_usage, chat_usage_sql.LLM_CONTEXT_USAGE_SQL),
     (chat_usage.llm_quality_proxies, chat_usage_sql.LLM_QUALITY_PROXIES_SQL),
