@@ -93,28 +93,22 @@ def exact_percentiles(df: DataFrame, value: str, ps: dict[str, float],
     linearly between zero-based ranks floor(h) and ceil(h), h = p * (n - 1),
     of the group's sorted non-null values.
 
-    Ranks come from ``global_rank``, so a hot group is spread over many tasks
-    instead of being gathered into one as ``percentile`` would."""
+    Equal values are counted first and the counts summed in order, so neither a
+    hot group nor a hot value is gathered into one task."""
     group = list(group)
-    vals = df.where(F.col(value).isNotNull()).select(*group, F.col(value).cast("double").alias("_v"))
-    ranked = global_rank(vals, ["_v"], group=group, name="_r")
-    sizes = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    wanted = []
+    counted = df.where(F.col(value).isNotNull()).groupBy(*group, F.col(value).cast("double").alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c"))
+    placed = running_sums(counted, ["_v"], ["_c"], group=group, prefix="_to")
+    sizes = placed.groupBy(*group).agg(F.sum("_c").alias("n"))
+    with_n = placed.join(sizes, on=group, how="inner") if group else placed.crossJoin(sizes)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("_to_c") - F.col("_c")) & (rank < F.col("_to_c")), F.col("_v")))
+
+    picks, results = [], []
     for name, p in ps.items():
         h = F.lit(p) * (F.col("n") - 1)
-        wanted.append((name, F.floor(h), F.ceil(h), h - F.floor(h)))
-    with_n = ranked.join(sizes, on=group, how="inner") if group else ranked.crossJoin(sizes)
-    hit = None
-    for _, lo, hi, _ in wanted:
-        cond = (F.col("_r") == lo) | (F.col("_r") == hi)
-        hit = cond if hit is None else (hit | cond)
-    picked = with_n.where(hit)
-    aggs = []
-    for name, lo, hi, _ in wanted:
-        aggs.append(F.max(F.when(F.col("_r") == lo, F.col("_v"))).alias(f"_lo_{name}"))
-        aggs.append(F.max(F.when(F.col("_r") == hi, F.col("_v"))).alias(f"_hi_{name}"))
-    agg = picked.groupBy(*group, "n").agg(*aggs)
-    out = agg
-    for name, _, _, frac in wanted:
-        out = out.withColumn(name, F.col(f"_lo_{name}") + (F.col(f"_hi_{name}") - F.col(f"_lo_{name}")) * frac)
-    return out.select(*group, "n", *ps.keys())
+        picks += [at(F.floor(h)).alias(f"_lo_{name}"), at(F.ceil(h)).alias(f"_hi_{name}")]
+        low, high = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
+        results.append((low + (high - low) * (h - F.floor(h))).alias(name))
+    return with_n.groupBy(*group, "n").agg(*picks).select(*group, "n", *results)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparktext.operators.ordering import global_rank
@@ -59,10 +59,19 @@ def build_vocab(freqs: DataFrame, min_freq: int = 1, max_size: int | None = None
     return special_rows.unionByName(words)
 
 
+def known_id(found: Column, token: Column, unk_id: int | None) -> Column:
+    """``found``, else ``unk_id``; without one, an unknown token fails the job."""
+    if unk_id is not None:
+        return F.coalesce(found, F.lit(unk_id))
+    return F.when(found.isNotNull(), found).otherwise(
+        F.raise_error(F.concat(F.lit("token not in the vocabulary: "), F.coalesce(token, F.lit("<null>")))))
+
+
 def encode_tokens(df: DataFrame, vocab: DataFrame, key: str, tokens_col: str = "tokens",
-                  carry: Sequence[str] = (), out_col: str = "ids", unk_id: int = UNK_ID) -> DataFrame:
+                  carry: Sequence[str] = (), out_col: str = "ids", unk_id: int | None = UNK_ID) -> DataFrame:
     """(key, carry..., tokens_col, out_col): each token's vocabulary id in
-    order; unknown tokens take ``unk_id``; empty or null tokens give [].
+    order; unknown tokens take ``unk_id``, or fail the job if it is None; empty or
+    null tokens give [].
 
     Tokens are exploded with their position (only the key and the small
     ``carry`` columns travel with them), joined to the vocabulary and
@@ -73,7 +82,7 @@ def encode_tokens(df: DataFrame, vocab: DataFrame, key: str, tokens_col: str = "
     looked = exploded.join(vocab.select(F.col("token").alias("_tok"), F.col("id").alias("_id")),
                            on="_tok", how="left")
     item = F.when(F.col("_pos").isNotNull(),
-                  F.struct("_pos", "_tok", F.coalesce("_id", F.lit(unk_id)).alias("_id")))
+                  F.struct("_pos", "_tok", known_id(F.col("_id"), F.col("_tok"), unk_id).alias("_id")))
     regrouped = looked.groupBy(key).agg(
         *[F.first(c).alias(c) for c in carry],
         F.array_sort(F.collect_list(item)).alias("_items"))

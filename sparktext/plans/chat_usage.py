@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparktext.operators.ordering import exact_percentiles
+from sparktext.operators.ordering import exact_percentiles, running_sums
 from sparktext.plans.monitoring import pearson
 from sparktext.session import read_table, run_folder, spread
 
@@ -43,6 +43,27 @@ def llm_call_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     return costs.select("call_id", "model", "price_from", "cost")
 
 
+def over_budget(costs: DataFrame, budget: str = "0.02") -> DataFrame:
+    """Per user and UTC day whose calls cost more than ``budget``: the first call after which the
+    total is above it, that total, the day's cost and the number of later calls. A null cost counts as 0."""
+    rows = costs.select(F.struct("user_id", F.to_date("started_at").alias("day")).alias("who"), "started_at", "call_id",
+                        F.coalesce("cost", F.lit(0)).cast("decimal(17,9)").alias("cost"), F.lit(1).alias("calls"))
+    totals = running_sums(rows, ["started_at", "call_id"], ["cost", "calls"], group=["who"])
+    over = F.when(F.col("cum_cost") > F.lit(budget).cast("decimal(17,9)"),
+                  F.struct("started_at", "call_id", "cum_cost", "cum_calls"))
+    found = totals.groupBy("who").agg(F.min(over).alias("first"), F.sum("cost").alias("day_cost"),
+                                      F.count(F.lit(1)).alias("calls")).where(F.col("first").isNotNull())
+    return found.select("who.user_id", "who.day", "first.call_id", F.col("first.started_at").alias("at"),
+                        F.col("first.cum_cost").cast("decimal(30,9)").alias("spent"),
+                        F.col("day_cost").cast("decimal(30,9)").alias("day_cost"),
+                        (F.col("calls") - F.col("first.cum_calls")).alias("later_calls"))
+
+
+def budget_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The call with which each user passed the daily budget."""
+    return over_budget(call_costs(read_table(spark, tables_dir, "llm_calls"), read_table(spark, tables_dir, "model_prices")))
+
+
 def llm_cost_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     costs = call_costs(read_table(spark, tables_dir, "llm_calls"),
                        read_table(spark, tables_dir, "model_prices")).withColumn("day", F.to_date("started_at"))

@@ -20,7 +20,8 @@ from sparktext.operators import vocab as V
 from sparktext.operators.ordering import global_rank
 from sparktext.plans import corpus as CP
 from sparktext.plans import vectors as VP
-from sparktext.session import run_folder
+from sparktext.plans.scoring import predict_from_logit
+from sparktext.session import read_table, run_folder
 from sparktext.sources.staging import stage
 
 TOP_TOKENS = 1000
@@ -139,9 +140,31 @@ def logistic_head(penalty: float) -> LogisticRegression:
                               maxIter=1000, tol=1e-10, featuresCol="features", labelCol="_y")
 
 
+def fitted_head(rows: DataFrame, penalty: float = 0.01):
+    """The logistic head fitted on the train rows of ``pooled_review_features``."""
+    labelled = rows.withColumn("_y", F.col("label").cast("double"))
+    return logistic_head(penalty).fit(labelled.where(F.col("split") == "train"))
+
+
+def predict_unlabelled_reviews(spark: SparkSession, tables_dir: str, penalty: float = 0.01) -> DataFrame:
+    """Sentiment of every unlabelled review by the head fitted on the labelled ones.
+
+    The head is linear, so each vocabulary token is reduced to one number and a
+    review's logit is their mean over all its tokens plus the intercept."""
+    model = fitted_head(pooled_review_features(spark, tables_dir), penalty)
+    weights = F.array(*[F.lit(float(w)) for w in model.coefficients])
+    dot = F.aggregate(F.zip_with("vector", weights, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+    scores = stage(VP.aligned_vectors(spark, tables_dir).select("token", dot.alias("score")), "token_scores")
+    reviews = read_table(spark, tables_dir, "reviews").where((F.col("split") == "unsup") & ~F.col("text").rlike(r"^\s*$"))
+    tokens = reviews.select("review_id", F.explode_outer(basic_tokens(F.col("text"))).alias("token"))
+    logits = tokens.join(scores, "token", "left").groupBy("review_id").agg(
+        (F.avg(F.coalesce("score", F.lit(0.0))) + F.lit(float(model.intercept))).alias("logit"))
+    return predict_from_logit(logits)
+
+
 def fit_head(spark: SparkSession, tables_dir: str, penalty: float = 0.01) -> DataFrame:
-    rows = pooled_review_features(spark, tables_dir).withColumn("_y", F.col("label").cast("double"))
-    model = logistic_head(penalty).fit(rows.where(F.col("split") == "train"))
+    rows = pooled_review_features(spark, tables_dir)
+    model = fitted_head(rows, penalty)
     pred = model.transform(rows.where(F.col("split") == "test"))
     p1 = vector_to_array("probability")[1]
     return pred.select("review_id", (p1 > 0.5).cast("int").alias("predicted"), p1.alias("probability"))

@@ -311,29 +311,6 @@ def compare_variants(spark: SparkSession, tables_dir: str, control: str = "v2.1"
                     "mean_control", "diff", "welch_t", worse.alias("worse"))
 
 
-def business_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per model version and period: requests, click-through (share of
-    predictions that drew feedback), conversion (share of feedback confirming
-    the prediction), and diversity of the recommended classes (distinct
-    classes and the entropy of their shares, in nats)."""
-    rows = _periods(labelled_pairs(spark, tables_dir, how="left")).withColumn(
-        "period", F.col("_period"))
-    has = F.col("label").isNotNull()
-    base = rows.groupBy("model_version", "period").agg(
-        F.count(F.lit(1)).alias("requests"), F.count_if(has).alias("_fb"),
-        F.count_if(has & (F.col("label") == F.col("predicted_class"))).alias("_ok"))
-    shares = rows.groupBy("model_version", "period", "predicted_class").agg(F.count(F.lit(1)).alias("_n"))
-    tot = F.sum("_n").over(Window.partitionBy("model_version", "period"))
-    shares = shares.withColumn("_s", F.col("_n") / tot)
-    div = shares.groupBy("model_version", "period").agg(
-        F.count(F.lit(1)).alias("distinct_classes"), (-F.sum(F.col("_s") * F.ln("_s"))).alias("class_entropy"))
-    return base.join(div, on=["model_version", "period"]).select(
-        "model_version", "period", "requests",
-        (F.col("_fb") / F.col("requests")).alias("click_through"),
-        F.try_divide(F.col("_ok").cast("double"), F.col("_fb")).alias("conversion"),
-        "distinct_classes", "class_entropy")
-
-
 def latency_histogram(spark: SparkSession, tables_dir: str, width: float = 25.0, bins: int = 20) -> DataFrame:
     rows = predictions(spark, tables_dir).where(F.col("latency_ms").isNotNull())
     b = F.when(F.col("latency_ms") >= width * bins, F.lit(bins)).otherwise(

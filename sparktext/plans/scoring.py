@@ -44,7 +44,9 @@ def score_bigram_bow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cnn_logits(spark: SparkSession, inputs: DataFrame, vocab_size: int, widths=(3, 4, 5), filters: int = 100,
-               dim: int = 100) -> DataFrame:
+               dim: int = 100, features_only: bool = False) -> DataFrame:
+    """(review_id, logits), or with ``features_only`` (review_id, features): the largest activation
+    of every filter, which the linear layer turns into logits."""
     specs = [("cnn_emb", vocab_size, dim), ("cnn_fc", 2, filters * len(widths)), ("cnn_fc_b", 2, 1)]
     for k in widths:
         specs += [(f"conv{k}", filters, k * dim), (f"conv{k}_b", filters, 1)]
@@ -56,9 +58,16 @@ def cnn_logits(spark: SparkSession, inputs: DataFrame, vocab_size: int, widths=(
         out = []
         for ids in pdf["ids_padded"]:
             feats = M.conv_max_features(w["cnn_emb"][np.asarray(ids, dtype=np.int64)], conv, bias)
-            out.append((w["cnn_fc"] @ feats + w["cnn_fc_b"][:, 0]).tolist())
+            out.append((feats if features_only else w["cnn_fc"] @ feats + w["cnn_fc_b"][:, 0]).tolist())
         return out
-    return S.run_scorer(inputs, "review_id", ["ids_padded"], w, score, "array<double>", "logits")
+    return S.run_scorer(inputs, "review_id", ["ids_padded"], w, score, "array<double>",
+                        "features" if features_only else "logits")
+
+
+def cnn_ngram_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The features that the convolutional scorer takes from every encoded review."""
+    vocab = CP.staged_review_vocab(spark, tables_dir)
+    return cnn_logits(spark, CP.cnn_inputs(spark, tables_dir), _vocab_size(vocab), features_only=True)
 
 
 def score_cnn(spark: SparkSession, tables_dir: str) -> DataFrame:

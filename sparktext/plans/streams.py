@@ -19,7 +19,7 @@ from sparktext.sources.staging import stage
 from sparktext.streaming import jobs, sinks
 
 
-def _table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+def _table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1000) -> DataFrame:
     schema = read_table(spark, tables_dir, name).schema
     return sinks.file_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", schema, max_files=max_files)
 

@@ -174,6 +174,22 @@ def store_word_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/vectors").select("word_id", "word", "vector")
 
 
+def word_vectors_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the vectors as one text file in word_id order, read it back, and tell which words the
+    format loses (non_ascii, white_space) and what it gives back for the others (kept)."""
+    v = F.col("vector")
+    whole = read_table(spark, tables_dir, "word_vectors").where(
+        (F.size(v) == DIM) & ~F.exists(v, lambda x: x.isNull() | F.isnan(x)))
+    outcome = (F.when(F.length("word") != F.octet_length("word"), "non_ascii")
+               .when(F.col("word").rlike(r"\s"), "white_space").otherwise("kept"))
+    rows = stage(whole.groupBy("word").agg(F.min("word_id").alias("word_id"), F.min_by("vector", "word_id").alias("vector"))
+                 .withColumn("outcome", outcome), "round_trip_vectors")
+    path = f"{out_dir or run_folder(spark, 'vector-round-trip')}/vectors.txt"
+    SV.write_word_vectors(rows.where(F.col("outcome") == "kept"), path, single_file=True)
+    back = SV.read_word_vectors(spark, path).select("word", "vector")
+    return rows.drop("vector").join(back, "word", "left").select("word_id", "word", "outcome", "vector")
+
+
 def export_word_vectors_file(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean vectors as one text file in word_id order (words the
     format cannot hold are skipped) and return the written lines with their

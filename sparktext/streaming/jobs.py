@@ -4,15 +4,12 @@ of its input (``availableNow``) and read back the resolved sink table."""
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from sparktext.plans.monitoring import alert_runs
 from sparktext.session import shared_dir
 from sparktext.sources.prediction_logs import prediction_records
 from sparktext.streaming import sinks
@@ -61,94 +58,29 @@ def run_stream_metrics(spark: SparkSession, stream: DataFrame, area: str | None
         "dropped", F.lit(dropped).cast("long"))
 
 
-# ---- sustained alerts with per-service state ---------------------------------
-
-ALERT_SCHEMA = "service string, kind string, start timestamp, end timestamp, minutes bigint, peak_rate double"
-_STATE_SCHEMA = "data string"
-
-
-def _runs(minutes: list[tuple[int, float]], run, threshold: float):
-    """Walk closed minutes in order; return (finished runs, open run)."""
-    done = []
-    for m, rate in minutes:
-        if rate > threshold:
-            if run is not None and m == run[1] + 1:
-                run = [run[0], m, run[2] + 1, max(run[3], rate)]
-            else:
-                if run is not None:
-                    done.append(run)
-                run = [m, m, 1, rate]
-        else:
-            if run is not None:
-                done.append(run)
-            run = None
-    return done, run
-
-
-def alert_state(threshold: float = 0.01, min_minutes: int = 5):
-    """The per-service state function: minute counts stay open until the
-    watermark passes them, closed minutes extend or end the current run, and
-    each call also re-derives the provisional alerts of the open minutes."""
-    def fn(key, batches: Iterator[pd.DataFrame], state):
-        service = key[0]
-        st = json.loads(state.get[0]) if state.exists else {"m": {}, "run": None}
-        counts = st["m"]
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            g = pdf.groupby("minute").agg(rows=("errors", "size"), errors=("errors", "sum"))
-            for m, r in g.iterrows():
-                c = counts.get(str(int(m)), [0, 0])
-                counts[str(int(m))] = [c[0] + int(r["rows"]), c[1] + int(r["errors"])]
-        wm_minutes = state.getCurrentWatermarkMs() // 60000
-        closed = sorted(int(m) for m in counts if int(m) + 1 <= wm_minutes)
-        rates = [(m, counts[str(m)][1] / counts[str(m)][0]) for m in closed]
-        done, run = _runs(rates, st["run"], threshold)
-        for m in closed:
-            del counts[str(m)]
-        if run is not None and run[1] + 1 < wm_minutes:
-            # The minute after the run is closed and had no rows: the run ended.
-            done.append(run)
-            run = None
-        open_minutes = sorted(int(m) for m in counts)
-        pending, last = _runs([(m, counts[str(m)][1] / counts[str(m)][0]) for m in open_minutes], run, threshold)
-        provisional = pending + ([last] if last is not None else [])
-        st["run"] = run
-        state.update((json.dumps(st),))
-
-        def rows(runs, kind):
-            return [(service, kind, pd.Timestamp(r[0] * 60, unit="s"), pd.Timestamp((r[1] + 1) * 60, unit="s"),
-                     r[2], r[3]) for r in runs if r[2] >= min_minutes]
-        out = rows(done, "closed") + rows(provisional, "open") + [(service, "reset", None, None, None, None)]
-        yield pd.DataFrame(out, columns=["service", "kind", "start", "end", "minutes", "peak_rate"])
-    return fn
-
-
-def alerts_query(stream: DataFrame, sink: str, checkpoint: str, lateness: str = LATENESS):
-    rows = stream.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["log_id"]).select(
-        "service", "ts", (F.unix_seconds("ts") / 60).cast("long").alias("minute"),
-        (F.col("status_code") >= 500).cast("int").alias("errors"))
-    out = rows.groupBy("service").applyInPandasWithState(
-        alert_state(), ALERT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return (out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, bid: sinks.write_batch(df, sink, bid)))
+# ---- sustained alerts from counts per minute ----------------------------------
+
+MINUTES_SCHEMA = "service string, minute timestamp, rate double"
 
 
-def resolve_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    """Closed alerts, plus the open alerts of each service's latest call."""
-    rows = sinks.read_batches(spark, sink, ALERT_SCHEMA)
-    closed = rows.where(F.col("kind") == "closed")
-    last = rows.where(F.col("kind") == "reset").groupBy("service").agg(F.max("batch").alias("batch"))
-    opened = rows.where(F.col("kind") == "open").join(last, on=["service", "batch"], how="left_semi")
-    both = closed.unionByName(opened).select("service", "start", "end", "minutes", "peak_rate")
-    return both.dropDuplicates(["service", "start"])
+def minutes_query(stream: DataFrame, sink: str, checkpoint: str, lateness: str = LATENESS):
+    """Error rate per service and minute, upserted each micro-batch. Counts are
+    combined before they are shuffled, so a busy service is no hot key, and
+    the watermark drops the state of closed minutes."""
+    rows = stream.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["log_id"])
+    counts = rows.groupBy("service", F.window("ts", "1 minute").alias("w")).agg(
+        (F.count_if(F.col("status_code") >= 500) / F.count(F.lit(1))).alias("rate"))
+    return (counts.select("service", F.col("w.start").alias("minute"), "rate").writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint).foreachBatch(lambda df, bid: sinks.write_batch(df, sink, bid)))
 
 
 def run_stream_alerts(spark: SparkSession, stream: DataFrame, area: str | None = None) -> DataFrame:
+    """The alerts over all minutes seen so far, one per service and start. An
+    alert ends with its last failing minute, also if the service falls silent."""
     area = area or _area(spark, "alerts")
-    q = alerts_query(stream, f"{area}/sink", f"{area}/checkpoint").trigger(availableNow=True).start()
+    q = minutes_query(stream, f"{area}/sink", f"{area}/checkpoint").trigger(availableNow=True).start()
     q.awaitTermination()
-    return resolve_alerts(spark, f"{area}/sink")
+    return alert_runs(sinks.read_latest(spark, f"{area}/sink", ["service", "minute"], MINUTES_SCHEMA))
 
 
 # ---- prediction and feedback matching -----------------------------------------
