@@ -88,7 +88,9 @@ def train_dictionary(rows: DataFrame, key: str, payload: str) -> bytes:
     It affects the size of the archives alone, never what they hold."""
     sample = rows.where(F.octet_length(payload).between(64, SAMPLE_PAGE_BYTES)).select(
         F.xxhash64(F.col(key).cast("string")).alias("h"), F.col(payload).cast("binary").alias("p"))
-    pages = [bytes(row.p) for row in sample.orderBy("h").limit(SAMPLE_PAGES).collect()]
+    # Hashes alone find the sample's bound; ordering whole pages would send that many from every task.
+    last = sample.select("h").orderBy("h").limit(SAMPLE_PAGES).agg(F.max("h")).first()[0]
+    pages = [bytes(row.p) for row in sample.where(F.col("h") <= F.lit(last)).orderBy("h").limit(SAMPLE_PAGES).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, pages).as_bytes()
     except (zstandard.ZstdError, ValueError):
