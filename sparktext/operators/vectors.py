@@ -1,114 +1,10 @@
-"""Exact vector search and vector arithmetic over tables.
-
-Search compares every query with every candidate but never materialises the
-pairs: queries are broadcast in blocks of a checked size, each candidate
-partition computes its distances with NumPy and keeps only its best ``n`` per
-query, and a window limit picks the global best from those few rows.
-"""
+"""Vector arithmetic, lookups and n-gram features over tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_QUERY_BLOCK = 4096
-NEIGHBOUR_SCHEMA = "query_key long, word_id long, word string, distance double"
-
-
-def _top_n(dist: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
-    """Indices of the n smallest distances, ties by id."""
-    if dist.size <= n:
-        return np.lexsort((ids, dist))
-    kth = np.partition(dist, n - 1)[n - 1]
-    cand = np.nonzero(dist <= kth)[0]
-    order = np.lexsort((ids[cand], dist[cand]))
-    return cand[order[:n]]
-
-
-def _search_block(candidates: DataFrame, keys: np.ndarray, targets: np.ndarray,
-                  excluded: dict[int, set[int]], n: int, vec_col: str, id_col: str,
-                  word_col: str | None) -> DataFrame:
-    spark = candidates.sparkSession
-    bc = spark.sparkContext.broadcast((keys, targets, excluded))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        q_keys, q_vecs, skip = bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            mat = np.stack(pdf[vec_col].to_numpy()).astype(np.float64)
-            ids = pdf[id_col].to_numpy().astype(np.int64)
-            words = pdf[word_col].to_numpy() if word_col else ids.astype(str)
-            out_q, out_i, out_w, out_d = [], [], [], []
-            for qi in range(len(q_keys)):
-                diff = mat - q_vecs[qi]
-                dist = np.sqrt(np.einsum("ij,ij->i", diff, diff))
-                banned = skip.get(int(q_keys[qi]))
-                if banned:
-                    dist = np.where(np.isin(ids, list(banned)), np.inf, dist)
-                best = _top_n(dist, ids, n)
-                best = best[np.isfinite(dist[best])]
-                out_q.append(np.full(len(best), q_keys[qi], dtype=np.int64))
-                out_i.append(ids[best])
-                out_w.append(words[best])
-                out_d.append(dist[best])
-            yield pd.DataFrame({"query_key": np.concatenate(out_q), "word_id": np.concatenate(out_i),
-                                "word": np.concatenate(out_w), "distance": np.concatenate(out_d)})
-    cols = [id_col, vec_col] + ([word_col] if word_col else [])
-    return candidates.select(*cols).mapInPandas(search, NEIGHBOUR_SCHEMA)
-
-
-def nearest(candidates: DataFrame, queries: DataFrame, n: int, query_key: str = "query_key",
-            target_col: str = "target", vec_col: str = "vector", id_col: str = "word_id",
-            word_col: str | None = "word", exclude: DataFrame | None = None,
-            block_size: int = MAX_QUERY_BLOCK) -> DataFrame:
-    """(query_key, rank, word_id, word, distance): for each query the ``n``
-    candidates closest to its target vector by Euclidean distance (in double),
-    ties by id. ``exclude`` (query_key, word_id) removes candidates per query.
-
-    The query table is read in blocks of at most ``block_size`` rows (its row
-    count is checked first); each block is broadcast to the candidate scan."""
-    q = queries.select(F.col(query_key).cast("long").alias("_k"), F.col(target_col).alias("_t"))
-    total = q.count()
-    if total == 0:
-        return candidates.sparkSession.createDataFrame(
-            [], "query_key long, rank int, word_id long, word string, distance double")
-    excluded: dict[int, set[int]] = {}
-    blocks = []
-    bounds = q.select("_k").orderBy("_k")
-    n_blocks = (total + block_size - 1) // block_size
-    edges = [None]
-    if n_blocks > 1:
-        edges += bounds.approxQuantile("_k", [i / n_blocks for i in range(1, n_blocks)], 0.0)
-    edges.append(None)
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        part = q
-        if lo is not None:
-            part = part.where(F.col("_k") > lo)
-        if hi is not None:
-            part = part.where(F.col("_k") <= hi)
-        rows = part.collect()
-        if not rows:
-            continue
-        keys = np.array([r["_k"] for r in rows], dtype=np.int64)
-        targets = np.array([np.asarray(r["_t"], dtype=np.float64) for r in rows])
-        if exclude is not None:
-            ex_rows = exclude.where(F.col("query_key").isin([int(k) for k in keys])).collect()
-            excluded = {}
-            for r in ex_rows:
-                excluded.setdefault(int(r["query_key"]), set()).add(int(r["word_id"]))
-        blocks.append(_search_block(candidates, keys, targets, excluded, n, vec_col, id_col, word_col))
-    local = blocks[0]
-    for b in blocks[1:]:
-        local = local.unionByName(b)
-    w = Window.partitionBy("query_key").orderBy("distance", "word_id")
-    ranked = local.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-    return ranked.select("query_key", "rank", "word_id", "word", "distance")
-
 
 def as_double(col: str):
     return F.transform(F.col(col), lambda x: x.cast("double"))
@@ -130,66 +26,6 @@ def elementwise_mean(df: DataFrame, vec_col: str, dim: int, group: list[str] | N
     return counts.join(out, on=group, how="left") if group else counts.crossJoin(out)
 
 
-PAIR_SCHEMA = "query_key long, word_id long, distance double"
-
-
-def _radius_block(candidates: DataFrame, keys: np.ndarray, targets: np.ndarray, eps: float,
-                  vec_col: str, id_col: str) -> DataFrame:
-    bc = candidates.sparkSession.sparkContext.broadcast((keys, targets))
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        q_keys, q_vecs = bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            mat = np.stack(pdf[vec_col].to_numpy()).astype(np.float64)
-            ids = pdf[id_col].to_numpy().astype(np.int64)
-            out_q, out_i, out_d = [], [], []
-            for qi in range(len(q_keys)):
-                diff = mat - q_vecs[qi]
-                dist = np.sqrt(np.einsum("ij,ij->i", diff, diff))
-                hit = np.nonzero(dist <= eps)[0]
-                out_q.append(np.full(len(hit), q_keys[qi], dtype=np.int64))
-                out_i.append(ids[hit])
-                out_d.append(dist[hit])
-            yield pd.DataFrame({"query_key": np.concatenate(out_q), "word_id": np.concatenate(out_i),
-                                "distance": np.concatenate(out_d)})
-    return candidates.select(id_col, vec_col).mapInPandas(scan, PAIR_SCHEMA)
-
-
-def within_radius(candidates: DataFrame, queries: DataFrame, eps: float, query_key: str = "query_key",
-                  target_col: str = "target", vec_col: str = "vector", id_col: str = "word_id",
-                  block_size: int = MAX_QUERY_BLOCK) -> DataFrame:
-    """(query_key, word_id, distance) for every candidate within ``eps`` of a
-    query: only the close pairs leave the tasks. Queries go in broadcast
-    blocks of at most ``block_size`` rows, as in ``nearest``."""
-    q = queries.select(F.col(query_key).cast("long").alias("_k"), F.col(target_col).alias("_t"))
-    total = q.count()
-    n_blocks = max(1, (total + block_size - 1) // block_size)
-    edges = [None]
-    if n_blocks > 1:
-        edges += q.approxQuantile("_k", [i / n_blocks for i in range(1, n_blocks)], 0.0)
-    edges.append(None)
-    parts = []
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        part = q
-        if lo is not None:
-            part = part.where(F.col("_k") > lo)
-        if hi is not None:
-            part = part.where(F.col("_k") <= hi)
-        rows = part.collect()
-        if rows:
-            keys = np.array([r["_k"] for r in rows], dtype=np.int64)
-            targets = np.array([np.asarray(r["_t"], dtype=np.float64) for r in rows])
-            parts.append(_radius_block(candidates, keys, targets, eps, vec_col, id_col))
-    if not parts:
-        return candidates.sparkSession.createDataFrame([], PAIR_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def sq_distances_to(vec, centers: list[list[float]]):
     """Array of squared distances from ``vec`` to each literal center."""
     lit = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sparktext.functions.hashing import seeded_unit
 from sparktext.operators import vectors as VO
+from sparktext.operators.neighbours import nearest
 from sparktext.plans import corpus as CP
 from sparktext.session import read_table, run_folder
 from sparktext.sources import vectors as SV
@@ -57,7 +58,7 @@ def nearest_words(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFram
     words = _spelling(spark, tables_dir).select(F.col("correct").alias("word")).distinct()
     queries = words.join(vecs, on="word").select(
         F.col("word_id").alias("query_key"), F.col("vector").alias("target"), F.col("word").alias("query"))
-    found = VO.nearest(vecs, queries, n)
+    found = nearest(vecs, queries, n)
     return found.join(queries.select("query_key", "query"), on="query_key").select(
         "query", "rank", "word", "distance")
 
@@ -76,7 +77,7 @@ def word_analogies(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFram
     queries = t.select(F.col("pair_id").alias("query_key"),
                        VO.add_vectors(VO.add_vectors(F.col("b_v"), F.col("a_v"), -1.0), F.col("c_v")).alias("target"))
     exclude = t.select(F.col("pair_id").alias("query_key"), F.explode(F.array("a_id", "b_id", "c_id")).alias("word_id"))
-    found = VO.nearest(vecs, queries, n, exclude=exclude)
+    found = nearest(vecs, queries, n, exclude=exclude)
     return found.select(F.col("query_key").alias("pair_id"), "rank", "word", "distance")
 
 
@@ -101,7 +102,7 @@ def correct_spellings(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
         F.col("word_id").alias("query_key"), F.col("word").alias("query"),
         VO.add_vectors(F.col("vector"), F.col("offset")).alias("target"))
     queries = stage(queries, "spelling_queries")
-    found = VO.nearest(vecs, queries, n)
+    found = nearest(vecs, queries, n)
     return found.join(queries.select("query_key", "query"), on="query_key").select(
         "query", "rank", "word", "distance")
 
@@ -158,7 +159,7 @@ def knn_classify_embeddings(spark: SparkSession, tables_dir: str, k: int = 5, te
                   .select("vec_id", "label", VO.as_double("embedding").alias("vector")), "knn_train")
     test = emb.where("_test").select(F.col("vec_id").alias("query_key"), VO.as_double("embedding").alias("target"),
                                      F.col("label"))
-    found = VO.nearest(train, test.where(F.col("target").isNotNull()), k, id_col="vec_id", word_col=None)
+    found = nearest(train, test.where(F.col("target").isNotNull()), k, id_col="vec_id", word_col=None)
     votes = found.join(train.select(F.col("vec_id").alias("word_id"), F.col("label").alias("_l")), on="word_id")
     tally = votes.groupBy("query_key", "_l").agg(F.count(F.lit(1)).alias("_n"))
     best = tally.groupBy("query_key").agg(F.min(F.struct(-F.col("_n"), F.col("_l"))).alias("_b"))

@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
-from sparktext.operators.vectors import elementwise_mean, nearest, within_radius
+from sparktext.operators.neighbours import nearest, within_radius
+from sparktext.operators.vectors import elementwise_mean
+from sparktext.plans.clustering import dbscan
 
 
 def _table(spark, n=400, dim=6, seed=3):
@@ -60,3 +62,37 @@ def test_elementwise_mean_per_group(spark):
     df = spark.createDataFrame(rows, "g int, v array<double>")
     got = {r["g"]: (r["n"], r["mean"]) for r in elementwise_mean(df, "v", 2, group=["g"]).collect()}
     assert got == {0: (2, [2.0, 4.0]), 1: (1, [5.0, -1.0])}
+
+
+def test_nearest_of_no_queries_is_empty(spark):
+    cands, _ = _table(spark, n=5)
+    queries = cands.selectExpr("word_id AS query_key", "vector AS target")
+    assert nearest(cands, queries.where("false"), 3).isEmpty()
+    assert nearest(cands.where("false"), queries, 3).isEmpty()
+
+
+def _plain_dbscan(vecs, eps, min_pts):
+    close = np.sqrt(((vecs[:, None, :] - vecs[None, :, :]) ** 2).sum(axis=2)) <= eps
+    core = close.sum(axis=1) >= min_pts
+    label = {}
+    for i in np.flatnonzero(core):
+        todo = [] if i in label else [i]
+        while todo:
+            at = todo.pop()
+            if at not in label:
+                label[at] = i
+                todo += np.flatnonzero(close[at] & core).tolist()
+    result = {}
+    for i, v in enumerate(vecs):
+        near = [(np.sqrt(((vecs[j] - v) ** 2).sum()), label[j]) for j in np.flatnonzero(close[i] & core)]
+        result[i] = (label[i] if core[i] else min(near)[1] if near else None, bool(core[i]))
+    return result
+
+
+def test_dbscan_matches_a_plain_loop(spark):
+    rng = np.random.default_rng(8)
+    vecs = np.concatenate([rng.integers(-6, 7, size=(160, 3)), np.full((60, 3), 2)]).astype(float)  # many equal points
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "word_id long, vector array<double>")
+    for eps, min_pts in ((1.0, 2), (2.0, 5)):
+        got = {r["word_id"]: (r["cluster"], r["is_core"]) for r in dbscan(points, eps, min_pts).collect()}
+        assert got == _plain_dbscan(vecs, eps, min_pts)
