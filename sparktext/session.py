@@ -51,7 +51,6 @@ def ensure_checkpoint_dir(spark: SparkSession, path: str) -> str:
         spark.sparkContext.setCheckpointDir(current)
         return current
     os.makedirs(path, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
