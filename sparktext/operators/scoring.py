@@ -5,19 +5,23 @@ predictions and losses.
 Weights are tables (name, row, col, w). Pooled models never leave the JVM:
 the vocabulary is projected through the linear layer once, since
 W . mean(E[ids]) + b = mean(W . E[ids]) + b, and each token then carries one
-number per class. Sequence models load parameter-sized arrays once per task
-through a broadcast; the corpus itself is never collected."""
+number per class. Sequence models get the weights of their layers through a
+broadcast and make the embedding rows of the ids that occur inside the task, so
+the vocabulary may have any size."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import lru_cache
+from hashlib import md5
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktext.functions.hashing import weight
+from sparktext.functions.hashing import TWO_POW_32, weight
 
 MAX_BROADCAST_WEIGHTS = 50_000_000
 
@@ -50,6 +54,24 @@ def weight_arrays(spark: SparkSession, specs: Sequence[tuple[str, int, int]], se
     return out
 
 
+@lru_cache(maxsize=50_000)
+def _generated_row(name: str, row: int, cols: int, seed: int) -> np.ndarray:
+    digests = b"".join(md5(f"{seed}:{name}:{row}:{col}".encode()).digest()[:4] for col in range(cols))
+    return np.frombuffer(digests, ">u4") / TWO_POW_32 - 0.5
+
+
+@dataclass(frozen=True)
+class GeneratedRows:
+    """The matrix of ``weight_table`` without its size: ``rows[ids]`` makes the rows of ``ids`` alone."""
+    name: str
+    cols: int
+    seed: int = 1234
+
+    def __getitem__(self, ids: np.ndarray) -> np.ndarray:
+        rows = [_generated_row(self.name, int(i), self.cols, self.seed) for i in ids]
+        return np.stack(rows) if rows else np.empty((0, self.cols))
+
+
 def vocab_projection(vocab_ids: DataFrame, emb: str, fc: str, dim: int, classes: int,
                      zero_rows: Sequence[int] = (1,), seed: int = 1234) -> DataFrame:
     """(id, p0, p1, ...): p_c = sum_d W[c][d] E[id][d] for every vocabulary id."""

@@ -162,7 +162,7 @@ def evaluate_job(rows: DataFrame, params: BowParams) -> dict[str, tuple[float, f
 
 
 def predict_job(rows: DataFrame, params: BowParams, key: str = "review_id") -> DataFrame:
-    """(key, predicted, probability of class 1)."""
+    """(key, predicted, probabilities array<double>, one for each class)."""
     bc = rows.sparkSession.sparkContext.broadcast(params)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,8 +172,8 @@ def predict_job(rows: DataFrame, params: BowParams, key: str = "review_id") -> D
                 continue
             _, z, p, _, _, _ = _forward(prm, list(pdf["ids"]), np.zeros(len(pdf), dtype=np.int64))
             yield pd.DataFrame({key: pdf[key], "predicted": np.argmax(z, axis=1).astype(np.int32),
-                                "probability": p[:, 1]})
-    return rows.select(key, "ids").mapInPandas(run, f"{key} long, predicted int, probability double")
+                                "probabilities": list(p)})
+    return rows.select(key, "ids").mapInPandas(run, f"{key} long, predicted int, probabilities array<double>")
 
 
 def weights_frame(spark: SparkSession, params: BowParams) -> DataFrame:

@@ -16,10 +16,6 @@ from sparktext.plans import sequences as SQ
 from sparktext.sources.staging import stage
 
 
-def _vocab_size(vocab: DataFrame) -> int:
-    return int(vocab.agg(F.max("id")).first()[0]) + 1
-
-
 def _bias(spark, name, rows):
     return S.weight_arrays(spark, [(name, rows, 1)])[name][:, 0].tolist()
 
@@ -43,14 +39,14 @@ def score_bigram_bow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("review_id", F.col("logits")[0].alias("logit"))
 
 
-def cnn_logits(spark: SparkSession, inputs: DataFrame, vocab_size: int, widths=(3, 4, 5), filters: int = 100,
+def cnn_logits(spark: SparkSession, inputs: DataFrame, widths=(3, 4, 5), filters: int = 100,
                dim: int = 100, features_only: bool = False) -> DataFrame:
     """(review_id, logits), or with ``features_only`` (review_id, features): the largest activation
     of every filter, which the linear layer turns into logits."""
-    specs = [("cnn_emb", vocab_size, dim), ("cnn_fc", 2, filters * len(widths)), ("cnn_fc_b", 2, 1)]
+    specs = [("cnn_fc", 2, filters * len(widths)), ("cnn_fc_b", 2, 1)]
     for k in widths:
         specs += [(f"conv{k}", filters, k * dim), (f"conv{k}_b", filters, 1)]
-    w = S.weight_arrays(spark, specs)
+    w = {**S.weight_arrays(spark, specs), "cnn_emb": S.GeneratedRows("cnn_emb", dim)}
 
     def score(pdf, w):
         conv = {k: w[f"conv{k}"] for k in widths}
@@ -66,20 +62,17 @@ def cnn_logits(spark: SparkSession, inputs: DataFrame, vocab_size: int, widths=(
 
 def cnn_ngram_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The features that the convolutional scorer takes from every encoded review."""
-    vocab = CP.staged_review_vocab(spark, tables_dir)
-    return cnn_logits(spark, CP.cnn_inputs(spark, tables_dir), _vocab_size(vocab), features_only=True)
+    return cnn_logits(spark, CP.cnn_inputs(spark, tables_dir), features_only=True)
 
 
 def score_cnn(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vocab = CP.staged_review_vocab(spark, tables_dir)
-    inputs = CP.cnn_inputs(spark, tables_dir)
-    return cnn_logits(spark, inputs, _vocab_size(vocab))
+    return cnn_logits(spark, CP.cnn_inputs(spark, tables_dir))
 
 
-def rnn_logits(spark: SparkSession, encoded: DataFrame, vocab_size: int, dim: int = 100, hidden: int = 256) -> DataFrame:
-    w = S.weight_arrays(spark, [("rnn_emb", vocab_size, dim), ("rnn_ih", hidden, dim), ("rnn_hh", hidden, hidden),
-                                ("rnn_ih_b", hidden, 1), ("rnn_hh_b", hidden, 1), ("rnn_fc", 1, hidden),
-                                ("rnn_fc_b", 1, 1)])
+def rnn_logits(spark: SparkSession, encoded: DataFrame, dim: int = 100, hidden: int = 256) -> DataFrame:
+    w = S.weight_arrays(spark, [("rnn_ih", hidden, dim), ("rnn_hh", hidden, hidden), ("rnn_ih_b", hidden, 1),
+                                ("rnn_hh_b", hidden, 1), ("rnn_fc", 1, hidden), ("rnn_fc_b", 1, 1)])
+    w["rnn_emb"] = S.GeneratedRows("rnn_emb", dim)
 
     def score(pdf, w):
         xs = [w["rnn_emb"][np.asarray(ids, dtype=np.int64)] for ids in pdf["ids"]]
@@ -89,21 +82,19 @@ def rnn_logits(spark: SparkSession, encoded: DataFrame, vocab_size: int, dim: in
 
 
 def score_rnn(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vocab = CP.staged_review_vocab(spark, tables_dir)
-    return rnn_logits(spark, CP.encode_reviews(spark, tables_dir, vocab), _vocab_size(vocab))
+    return rnn_logits(spark, CP.encode_reviews(spark, tables_dir))
 
 
-def lstm_logits(spark: SparkSession, encoded: DataFrame, vocab_size: int, dim: int = 100, hidden: int = 64,
-                layers: int = 2) -> DataFrame:
+def lstm_logits(spark: SparkSession, encoded: DataFrame, dim: int = 100, hidden: int = 64, layers: int = 2) -> DataFrame:
     """Two-way stacked LSTM over each review's true length; the top layer's
     forward and backward final states, in that order, feed a linear layer."""
-    specs = [("lstm_emb", vocab_size, dim), ("lstm_fc", 1, 2 * hidden), ("lstm_fc_b", 1, 1)]
+    specs = [("lstm_fc", 1, 2 * hidden), ("lstm_fc_b", 1, 1)]
     for layer in range(layers):
         width = dim if layer == 0 else 2 * hidden
         for sfx in ("", "_rev"):
             specs += [(f"lstm_ih_l{layer}{sfx}", 4 * hidden, width), (f"lstm_hh_l{layer}{sfx}", 4 * hidden, hidden),
                       (f"lstm_b_l{layer}{sfx}", 4 * hidden, 1)]
-    w = S.weight_arrays(spark, specs)
+    w = {**S.weight_arrays(spark, specs), "lstm_emb": S.GeneratedRows("lstm_emb", dim)}
 
     def score(pdf, w):
         stack = [{"w_ih": w[f"lstm_ih_l{l}"], "w_hh": w[f"lstm_hh_l{l}"], "b": w[f"lstm_b_l{l}"][:, 0],
@@ -116,19 +107,19 @@ def lstm_logits(spark: SparkSession, encoded: DataFrame, vocab_size: int, dim: i
 
 
 def score_lstm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vocab = CP.staged_review_vocab(spark, tables_dir)
-    return lstm_logits(spark, CP.encode_reviews(spark, tables_dir, vocab), _vocab_size(vocab))
+    return lstm_logits(spark, CP.encode_reviews(spark, tables_dir))
 
 
 ENCODER_DIM = 32
 ENCODER_MAX = 512
 
 
-def encoder_weights(spark: SparkSession, pieces: int, hidden: int = ENCODER_DIM) -> dict[str, np.ndarray]:
+def encoder_weights(spark: SparkSession, hidden: int = ENCODER_DIM) -> dict:
     """Weights of the stand-in encoder: piece and position embeddings and one
     self-attention layer. A pre-trained encoder is passed the same way."""
-    return S.weight_arrays(spark, [("enc_emb", pieces, hidden), ("enc_pos", ENCODER_MAX, hidden),
-                                   ("enc_q", hidden, hidden), ("enc_k", hidden, hidden), ("enc_v", hidden, hidden)])
+    layers = S.weight_arrays(spark, [("enc_pos", ENCODER_MAX, hidden), ("enc_q", hidden, hidden),
+                                     ("enc_k", hidden, hidden), ("enc_v", hidden, hidden)])
+    return {**layers, "enc_emb": S.GeneratedRows("enc_emb", hidden)}
 
 
 def stand_in_encoder(ids: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
@@ -151,9 +142,8 @@ def encoder_logits(spark: SparkSession, inputs: DataFrame, weights: dict[str, np
 
 
 def score_encoder(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pieces = SQ.review_pieces(spark, tables_dir)
     inputs = SQ.encoder_inputs(spark, tables_dir)
-    return encoder_logits(spark, inputs, encoder_weights(spark, _vocab_size(pieces)))
+    return encoder_logits(spark, inputs, encoder_weights(spark))
 
 
 def encoder_gru_logits(spark: SparkSession, inputs: DataFrame, weights: dict[str, np.ndarray],
@@ -176,9 +166,8 @@ def encoder_gru_logits(spark: SparkSession, inputs: DataFrame, weights: dict[str
 
 
 def score_encoder_gru(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pieces = SQ.review_pieces(spark, tables_dir)
     inputs = SQ.encoder_inputs(spark, tables_dir)
-    return encoder_gru_logits(spark, inputs, encoder_weights(spark, _vocab_size(pieces)))
+    return encoder_gru_logits(spark, inputs, encoder_weights(spark))
 
 
 def predict_from_logits(scored: DataFrame, key: str = "review_id") -> DataFrame:

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktext.functions.hashing import unit_hash
+from sparktext.functions.text import basic_tokens
 from sparktext.operators import scoring as S
 from sparktext.operators import training as T
+from sparktext.operators import vocab as V
+from sparktext.operators.ordering import global_rank
 from sparktext.plans import corpus as CP
 from sparktext.plans import vectors as VP
 from sparktext.session import shared_dir
@@ -20,45 +23,52 @@ from sparktext.sources.staging import stage
 HISTORY_SCHEMA = "run_id string, epoch int, split string, loss double, accuracy double, frozen boolean"
 
 
-def initial_params(spark: SparkSession, tables_dir: str, vocab: DataFrame, dim: int = 50) -> T.BowParams:
-    """Embedding from the aligned pre-trained vectors ('<pad>' zero), linear
+#: Most training rows that a model is fitted on.
+MAX_FIT_ROWS = 65_536
+
+
+def initial_params(start: DataFrame, classes: int, dim: int = 50) -> T.BowParams:
+    """Embedding from the start vectors (id, vector), '<pad>' zero; linear
     layer from generated weights."""
-    aligned = VP.aligned_vectors(spark, tables_dir, vocab).select("id", "vector").toPandas()
-    size = int(aligned["id"].max()) + 1
-    emb = np.zeros((size, dim))
+    aligned = start.select("id", "vector").toPandas()
+    emb = np.zeros((int(aligned["id"].max()) + 1, dim))
     emb[aligned["id"].to_numpy()] = np.stack(aligned["vector"].to_numpy())
     emb[1] = 0.0
-    w = S.weight_arrays(spark, [("fc", 2, dim), ("fc_b", 2, 1)])
+    w = S.weight_arrays(start.sparkSession, [("fc", classes, dim), ("fc_b", classes, 1)])
     return T.BowParams(emb, w["fc"], w["fc_b"][:, 0].copy())
 
 
-def train_bow(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str, epochs: int = 10,
-              freeze_for: int = 0, batch_size: int = 256, lr: float = 0.005, seed: int = 1234,
-              max_steps_per_epoch: int = 64) -> DataFrame:
-    """Train on the train split, record history after each epoch, checkpoint
-    the weights whenever validation loss beats every earlier epoch, restore
-    the kept checkpoint and score the test split."""
-    vocab = CP.staged_review_vocab(spark, tables_dir)
-    enc = stage(CP.encode_reviews(spark, tables_dir, vocab).select("review_id", "split", "label", "ids"),
-                "training_rows")
-    params = initial_params(spark, tables_dir, vocab)
+def fit(rows: DataFrame, key: str, params: T.BowParams, out_dir: str, run_id: str, epochs: int = 10,
+        freeze_for: int | None = 0, batch_size: int = 256, lr: float = 0.005, seed: int = 1234,
+        max_rows: int = MAX_FIT_ROWS) -> T.BowParams:
+    """Fit on the train rows of ``rows`` (key, split, label, ids) and return the
+    weights of the epoch with the lowest validation loss.
+
+    The embedding stays frozen for ``freeze_for`` epochs; with None, until the
+    validation loss first fails to improve. History is recorded after each epoch,
+    and the weights are stored whenever the validation loss beats every earlier
+    epoch. Each step is one Spark job over ``batch_size`` rows; a larger split is
+    sampled down to about ``max_rows`` by a hash of the key, so neither the batch
+    nor the number of steps grows with the table. Losses cover all rows."""
+    spark = rows.sparkSession
     opt = T.Adam(lr=lr)
-    train = enc.where(F.col("split") == "train")
+    train = rows.where(F.col("split") == "train")
     n_train = train.count()
-    # One Spark job per step: on a large training split the global batch grows
-    # so that an epoch never takes more than ``max_steps_per_epoch`` jobs.
-    steps = max(1, min(int(np.ceil(n_train / batch_size)), max_steps_per_epoch))
-    evaluated = enc.where(F.col("split").isin("train", "valid"))
+    if n_train > max_rows:
+        train = train.where(unit_hash(f"{seed}:fit:", F.col(key)) < max_rows / n_train)
+    steps = max(1, int(np.ceil(min(n_train, max_rows) / batch_size)))
+    evaluated = rows.where(F.col("split").isin("train", "valid"))
     history = []
     best_loss = None
+    frozen = freeze_for is None or freeze_for > 0
     for epoch in range(epochs):
-        frozen = epoch < freeze_for
         # A fresh seeded order each epoch; batches are hash buckets of it.
         # The epoch's rows are written once, partitioned by batch, so each
         # step reads only its own slice (partition pruning), not the table.
-        batch_of = (unit_hash(f"{seed}:", F.lit(epoch), F.lit(":"), F.col("review_id")) * steps).cast("int")
+        batch_of = (unit_hash(f"{seed}:", F.lit(epoch), F.lit(":"), F.col(key)) * steps).cast("int")
         epoch_dir = f"{out_dir}/batches/run_id={run_id}/epoch={epoch}"
-        train.withColumn("_batch", batch_of).write.mode("overwrite").partitionBy("_batch").parquet(epoch_dir)
+        train.withColumn("_batch", batch_of).repartition("_batch").write.mode("overwrite").partitionBy(
+            "_batch").parquet(epoch_dir)
         keyed = spark.read.parquet(epoch_dir)
         for step in range(steps):
             grads = T.gradient_job(keyed.where(F.col("_batch") == step), params, not frozen)
@@ -67,17 +77,64 @@ def train_bow(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str, e
         for split, (loss, acc) in sorted(scores.items()):
             history.append((run_id, epoch, split, float(loss), float(acc), frozen))
         valid_loss = scores.get("valid", (None, None))[0]
-        if valid_loss is not None and (best_loss is None or valid_loss < best_loss):
+        improved = valid_loss is not None and (best_loss is None or valid_loss < best_loss)
+        if improved:
             best_loss = valid_loss
             T.weights_frame(spark, params).write.mode("overwrite").parquet(
                 f"{out_dir}/checkpoints/run_id={run_id}/epoch={epoch}")
+        frozen = frozen and (improved if freeze_for is None else epoch + 1 < freeze_for)
     spark.createDataFrame(history, HISTORY_SCHEMA).write.mode("append").parquet(f"{out_dir}/history")
     hist = spark.read.parquet(f"{out_dir}/history").where(F.col("run_id") == run_id)
     kept = kept_epochs(hist).first()
     best = params if kept is None else T.read_weights(
         spark, f"{out_dir}/checkpoints/run_id={run_id}/epoch={kept['best_epoch']}")
     T.weights_frame(spark, best).write.mode("overwrite").parquet(f"{out_dir}/weights/run_id={run_id}")
-    return T.predict_job(enc.where(F.col("split") == "test"), best)
+    return best
+
+
+def train_bow(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str, freeze_for: int = 0) -> DataFrame:
+    """Fit the pooled review classifier and score the test split."""
+    vocab = CP.staged_review_vocab(spark, tables_dir)
+    enc = stage(CP.encode_reviews(spark, tables_dir, vocab).select("review_id", "split", "label", "ids"),
+                "training_rows")
+    params = initial_params(VP.aligned_vectors(spark, tables_dir, vocab), 2)
+    best = fit(enc, "review_id", params, out_dir, run_id, freeze_for=freeze_for)
+    scored = T.predict_job(enc.where(F.col("split") == "test"), best)
+    return scored.select("review_id", "predicted", F.col("probabilities")[1].alias("probability"))
+
+
+def split_exactly(rows: DataFrame, key: str, train_share: float = 0.7, seed: int = 1234) -> DataFrame:
+    """Move the rows of the train split beyond ``train_share`` of it, rounded, to a
+    valid split. The choice follows a hash of the key."""
+    train = rows.where(F.col("split") == "train")
+    wanted = int(train.count() * train_share + 0.5)
+    ranked = global_rank(train, [unit_hash(f"{seed}:exact:", F.col(key)), F.col(key)], name="_place")
+    part = F.when(F.col("_place") < wanted, "train").otherwise("valid")
+    return ranked.withColumn("split", part).drop("_place").unionByName(rows.where(F.col("split") == "test"))
+
+
+def train_question_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              max_words: int = 25_000) -> DataFrame:
+    """(question_id, predicted, probability): the class of every test question.
+
+    Words start with their pre-trained vectors or random ones, and learn once the
+    linear layer alone stops improving. The split, the start vectors, the history
+    and the kept weights are stored under ``out_dir``."""
+    out = out_dir or _run_dir(spark)
+    questions = CP.question_corpus(spark, tables_dir).where((F.col("split") == "test") | F.col("label_id").isNotNull())
+    split_exactly(questions, "question_id").write.partitionBy("split").parquet(f"{out}/split")
+    rows = spark.read.parquet(f"{out}/split").select(
+        "question_id", "split", F.col("label_id").alias("label"), basic_tokens(F.col("text")).alias("tokens"))
+    vocab = stage(V.build_vocab(V.token_frequencies(rows.where(F.col("split") == "train")), max_size=max_words),
+                  "question_words")
+    VP.aligned_vectors(spark, tables_dir, vocab, random_start=True).write.parquet(f"{out}/start_vectors")
+    enc = stage(V.encode_tokens(rows, vocab, "question_id", carry=["split", "label"]), "question_rows")
+    labels = CP.question_labels(spark, tables_dir)
+    params = initial_params(spark.read.parquet(f"{out}/start_vectors"), labels.count())
+    best = fit(enc, "question_id", params, out, "questions", freeze_for=None, batch_size=32, lr=0.02)
+    scored = T.predict_job(enc.where(F.col("split") == "test"), best, "question_id")
+    return scored.join(labels, scored.predicted == labels.label_id).select(
+        "question_id", F.col("label_name").alias("predicted"), F.array_max("probabilities").alias("probability"))
 
 
 def _run_dir(spark: SparkSession) -> str:

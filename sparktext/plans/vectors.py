@@ -3,10 +3,10 @@ corrections, vocabulary alignment, pooling and clustering."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktext.functions.hashing import seeded_unit
+from sparktext.functions.hashing import seeded_unit, unit_hash
 from sparktext.operators import vectors as VO
 from sparktext.operators.neighbours import nearest
 from sparktext.plans import corpus as CP
@@ -58,6 +58,7 @@ def nearest_words(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFram
     words = _spelling(spark, tables_dir).select(F.col("correct").alias("word")).distinct()
     queries = words.join(vecs, on="word").select(
         F.col("word_id").alias("query_key"), F.col("vector").alias("target"), F.col("word").alias("query"))
+    queries = stage(queries, "nearest_words_queries")
     found = nearest(vecs, queries, n)
     return found.join(queries.select("query_key", "query"), on="query_key").select(
         "query", "rank", "word", "distance")
@@ -73,7 +74,7 @@ def word_analogies(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFram
     def look(df, col):
         return df.join(vecs.select(F.col("word").alias(col), F.col("word_id").alias(f"{col}_id"),
                                    F.col("vector").alias(f"{col}_v")), on=col)
-    t = look(look(look(triples, "a"), "b"), "c")
+    t = stage(look(look(look(triples, "a"), "b"), "c"), "analogies")
     queries = t.select(F.col("pair_id").alias("query_key"),
                        VO.add_vectors(VO.add_vectors(F.col("b_v"), F.col("a_v"), -1.0), F.col("c_v")).alias("target"))
     exclude = t.select(F.col("pair_id").alias("query_key"), F.explode(F.array("a_id", "b_id", "c_id")).alias("word_id"))
@@ -107,17 +108,28 @@ def correct_spellings(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
         "query", "rank", "word", "distance")
 
 
-def aligned_vectors(spark: SparkSession, tables_dir: str, vocab: DataFrame | None = None) -> DataFrame:
+def normal_vector(token: str, dim: int = DIM, seed: int = 1234) -> Column:
+    """``dim`` independent standard normal values, always the same for a token."""
+    def value(i: Column) -> Column:
+        u, v = (unit_hash(f"{seed}:start:{part}:", i, F.lit(":"), F.col(token)) for part in "uv")
+        return F.sqrt(-2 * F.log(1 - u)) * F.cos(2 * F.pi() * v)
+    return F.transform(F.sequence(F.lit(1), F.lit(dim)), value)
+
+
+def aligned_vectors(spark: SparkSession, tables_dir: str, vocab: DataFrame | None = None,
+                    random_start: bool = False) -> DataFrame:
     """id, token, found, vector array<double>: each vocabulary entry's vector,
-    zeros where the word is missing and for the specials."""
+    zeros for the specials and, without ``random_start``, for missing words."""
     vocab = vocab if vocab is not None else CP.staged_review_vocab(spark, tables_dir)
     vecs = clean_vectors(spark, tables_dir).select(F.col("word").alias("token"), "vector")
     j = vocab.join(vecs, on="token", how="left")
     special = F.col("token").isin("<unk>", "<pad>")
     found = F.col("vector").isNotNull() & ~special
     zeros = F.array_repeat(F.lit(0.0), DIM)
-    return j.select("id", "token", found.alias("found"),
-                    F.when(found, VO.as_double("vector")).otherwise(zeros).alias("vector"))
+    start = F.when(found, VO.as_double("vector"))
+    if random_start:
+        start = start.when(~special, normal_vector("token"))
+    return j.select("id", "token", found.alias("found"), start.otherwise(zeros).alias("vector"))
 
 
 def align_vocab_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,11 @@ differences of its mean loss, and one Adam step keeps '<pad>' at zero."""
 import numpy as np
 import pytest
 
+from sparktext.operators import scoring
 from sparktext.operators import training as T
+from sparktext.plans.training import fit, split_exactly, train_question_classifier
+from sparktext.plans.vectors import normal_vector
+from tests.helpers import data_dir
 
 
 def _setup(spark):
@@ -55,3 +59,44 @@ def test_adam_step_keeps_padding_row_zero(spark):
     frozen = before.copy()
     T.apply_step(frozen, summed, T.Adam(lr=0.01), train_embeddings=False)
     assert np.array_equal(frozen.emb, before.emb)
+
+
+def test_generated_rows_are_those_of_the_weight_table(spark):
+    table = scoring.weight_arrays(spark, [("emb", 7, 5)])["emb"]
+    assert np.array_equal(scoring.GeneratedRows("emb", 5)[np.array([6, 0, 3, 3])], table[[6, 0, 3, 3]])
+    assert scoring.GeneratedRows("emb", 5)[np.array([], dtype=int)].shape == (0, 5)
+
+
+def test_exact_split_sizes(spark):
+    rows = spark.createDataFrame([(i, "test" if i % 7 == 0 else "train") for i in range(50)], "id long, split string")
+    parts = [{r["split"]: r["count"] for r in split_exactly(rows.repartition(n), "id").groupBy("split").count().collect()}
+             for n in (1, 5)]
+    assert parts == [{"train": 29, "valid": 13, "test": 8}] * 2
+
+
+def test_words_without_a_vector_start_with_normal_values(spark):
+    values = np.array([r["v"] for r in spark.range(400).selectExpr("concat('w', id) AS t").select(
+        normal_vector("t").alias("v")).collect()])
+    assert values.shape == (400, 50)
+    assert abs(values.mean()) < 0.03 and abs(values.std() - 1) < 0.03
+    assert len({tuple(v) for v in values}) == 400
+
+
+def test_embedding_stays_frozen_until_validation_loss_rises(spark, tmp_path):
+    """Two words tell the classes of the train rows apart; validation rows are labelled the other way round."""
+    rows = [(i, "train" if i < 16 else "valid", i % 2, [2 + i % 2] if i < 16 else [3 - i % 2]) for i in range(24)]
+    table = spark.createDataFrame(rows, "id long, split string, label int, ids array<int>")
+    start = np.array([[0.0, 0.0], [0.0, 0.0], [1.0, 0.0], [0.0, 1.0]])
+    params = T.BowParams(start.copy(), np.zeros((2, 2)), np.zeros(2))
+    best = fit(table, "id", params, str(tmp_path), "run", epochs=3, freeze_for=None, batch_size=16, lr=0.1)
+    history = {r["epoch"]: r["frozen"] for r in spark.read.parquet(f"{tmp_path}/history").where("split = 'valid'").collect()}
+    assert history == {0: True, 1: True, 2: False}
+    assert np.array_equal(best.emb, start) and not np.array_equal(params.emb, start)
+
+
+def test_question_classes_are_learnt(spark):
+    path = data_dir("sf0.1")
+    predicted = train_question_classifier(spark, path)
+    truth = spark.read.parquet(f"{path}/questions.parquet").where("split = 'test'").select("question_id", "coarse")
+    right = [r["predicted"] == r["coarse"] for r in truth.join(predicted, "question_id", "left").collect()]
+    assert np.mean(right) >= 0.8
