@@ -4,6 +4,7 @@ their input; each returns the resolved sink table."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from sparktext.session import read_table, shared_dir
 from sparktext.sources.corpus import scoring_rows
 from sparktext.sources.staging import stage
 from sparktext.streaming import jobs, sinks
+from sparktext.streaming.replay import replay
 
 
 def _table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1000) -> DataFrame:
@@ -66,14 +68,22 @@ def stream_score_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
                              "review_id bigint, predicted int, probability double")
 
 
+def _replay(spark: SparkSession, tables_dir: str, **arrival: list[str]) -> tuple[list[DataFrame], Iterator[int]]:
+    area = f"{shared_dir(spark).rstrip('/')}/sparktext-streams/replay-{uuid.uuid4().hex}"
+    return replay(spark, area, {f"{tables_dir.rstrip('/')}/{name}.parquet": c for name, c in arrival.items()})
+
+
 def stream_prediction_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.run_stream_metrics(spark, _table_stream(spark, tables_dir, "prediction_logs"))
+    (logs,), arrivals = _replay(spark, tables_dir, prediction_logs=["received_at", "ts"])
+    return jobs.run_stream_metrics(spark, logs, arrivals=arrivals)
 
 
 def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.run_stream_alerts(spark, _table_stream(spark, tables_dir, "prediction_logs"))
+    (logs,), arrivals = _replay(spark, tables_dir, prediction_logs=["received_at", "ts"])
+    return jobs.run_stream_alerts(spark, logs, arrivals=arrivals)
 
 
 def stream_label_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.run_label_join(spark, _table_stream(spark, tables_dir, "prediction_logs"),
-                               _table_stream(spark, tables_dir, "feedback_labels"))
+    (logs, feedback), arrivals = _replay(
+        spark, tables_dir, prediction_logs=["received_at", "ts"], feedback_labels=["labelled_at"])
+    return jobs.run_label_join(spark, logs, feedback, arrivals=arrivals)

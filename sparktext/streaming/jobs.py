@@ -5,6 +5,7 @@ of its input (``availableNow``) and read back the resolved sink table."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,11 +50,25 @@ def dropped_by_watermark(query) -> int:
     return sum(int(op.numRowsDroppedByWatermark) for p in query.recentProgress for op in p.stateOperators)
 
 
-def run_stream_metrics(spark: SparkSession, stream: DataFrame, area: str | None = None) -> DataFrame:
+def drain(writer, arrivals: Iterable[int] | None = None) -> int:
+    """Run a query to the end of its input and return the number of rows it dropped as too late.
+
+    With ``arrivals``, the steps of a replayed table, it runs once per step.
+    Such a table is complete, so a dropped row is an error."""
+    dropped = 0
+    for _ in [0] if arrivals is None else arrivals:
+        q = writer.trigger(availableNow=True).start()
+        q.awaitTermination()
+        dropped += dropped_by_watermark(q)
+        if dropped and arrivals is not None:
+            raise RuntimeError(f"{dropped} rows arrived later than the watermark allows; the result would lack them")
+    return dropped
+
+
+def run_stream_metrics(spark: SparkSession, stream: DataFrame, area: str | None = None,
+                       arrivals: Iterable[int] | None = None) -> DataFrame:
     area = area or _area(spark, "metrics")
-    q = metrics_query(stream, f"{area}/sink", f"{area}/checkpoint").trigger(availableNow=True).start()
-    q.awaitTermination()
-    dropped = dropped_by_watermark(q)
+    dropped = drain(metrics_query(stream, f"{area}/sink", f"{area}/checkpoint"), arrivals)
     return sinks.read_latest(spark, f"{area}/sink", ["service", "window_start"], METRICS_SCHEMA).withColumn(
         "dropped", F.lit(dropped).cast("long"))
 
@@ -74,12 +89,12 @@ def minutes_query(stream: DataFrame, sink: str, checkpoint: str, lateness: str =
             .option("checkpointLocation", checkpoint).foreachBatch(lambda df, bid: sinks.write_batch(df, sink, bid)))
 
 
-def run_stream_alerts(spark: SparkSession, stream: DataFrame, area: str | None = None) -> DataFrame:
+def run_stream_alerts(spark: SparkSession, stream: DataFrame, area: str | None = None,
+                      arrivals: Iterable[int] | None = None) -> DataFrame:
     """The alerts over all minutes seen so far, one per service and start. An
     alert ends with its last failing minute, also if the service falls silent."""
     area = area or _area(spark, "alerts")
-    q = minutes_query(stream, f"{area}/sink", f"{area}/checkpoint").trigger(availableNow=True).start()
-    q.awaitTermination()
+    drain(minutes_query(stream, f"{area}/sink", f"{area}/checkpoint"), arrivals)
     return alert_runs(sinks.read_latest(spark, f"{area}/sink", ["service", "minute"], MINUTES_SCHEMA))
 
 
@@ -101,13 +116,11 @@ def label_join(predictions: DataFrame, feedback: DataFrame, max_delay: str = "7
 
 
 def run_label_join(spark: SparkSession, predictions: DataFrame, feedback: DataFrame,
-                   area: str | None = None) -> DataFrame:
+                   area: str | None = None, arrivals: Iterable[int] | None = None) -> DataFrame:
     area = area or _area(spark, "labels")
-    q = (label_join(predictions, feedback).writeStream.outputMode("append")
-         .option("checkpointLocation", f"{area}/checkpoint")
-         .foreachBatch(lambda df, bid: sinks.write_batch(df, f"{area}/sink", bid))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    drain(label_join(predictions, feedback).writeStream.outputMode("append")
+          .option("checkpointLocation", f"{area}/checkpoint")
+          .foreachBatch(lambda df, bid: sinks.write_batch(df, f"{area}/sink", bid)), arrivals)
     schema = ("log_id bigint, feedback_id bigint, service string, ts timestamp, predicted_class string, "
               "true_class string, labelled_at timestamp, correct boolean")
     return sinks.read_latest(spark, f"{area}/sink", ["log_id", "feedback_id"], schema)

@@ -3,6 +3,7 @@ scored once, earlier batches are not repeated, and the resolved output equals
 the batch scorer on the same rows."""
 
 import glob
+import os
 import shutil
 
 from pyspark.sql import functions as F
@@ -77,3 +78,35 @@ def test_stream_metrics_restart_equals_batch(spark, tmp_path):
     for g, w in zip(got, want):
         assert g[:4] == w[:4]
         assert (g[4] is None and w[4] is None) or abs(g[4] - w[4]) < 1e-9
+
+
+def test_streams_take_tables_of_many_files_in_order_of_arrival(spark, tmp_path, monkeypatch):
+    """The latest rows lie in the oldest files, and there are thousands of them."""
+    import pyarrow.parquet as pq
+
+    from sparktext.plans import streams_sql
+    from sparktext.streaming import replay
+    from tests.helpers import duck, norm
+
+    tables = data_dir("sf0.01")
+    for name, time, files in (("prediction_logs", "received_at", 2100), ("feedback_labels", "labelled_at", 20)):
+        rows = pq.read_table(f"{tables}/{name}.parquet").sort_by([(time, "descending")])
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        size = -(-len(rows) // files)
+        for i in range(0, len(rows), size):
+            path = folder / f"part-{i:06}.parquet"
+            pq.write_table(rows.slice(i, size), path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    monkeypatch.setattr(replay, "SLICE_ROWS", 3000, raising=False)
+    con = duck(tables)
+    for run, sql, cols in (
+            (streams.stream_prediction_metrics, streams_sql.STREAM_PREDICTION_METRICS_SQL,
+             ["service", "window_start", "requests", "errors", "dropped"]),
+            (streams.stream_label_join, streams_sql.STREAM_LABEL_JOIN_SQL,
+             ["log_id", "feedback_id", "service", "ts", "labelled_at"])):
+        res = con.execute(sql)
+        names = [d[0] for d in res.description]
+        want = sorted(tuple(norm(row[names.index(c)]) for c in cols) for row in res.fetchall())
+        got = sorted(tuple(norm(r[c]) for c in cols) for r in run(spark, str(tmp_path)).collect())
+        assert got == want
