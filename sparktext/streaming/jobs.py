@@ -4,11 +4,13 @@ of its input (``availableNow``) and read back the resolved sink table."""
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from sparktext.plans.monitoring import alert_runs
 from sparktext.session import shared_dir
@@ -45,30 +47,64 @@ def metrics_query(stream: DataFrame, sink: str, checkpoint: str, window: str = "
             .foreachBatch(lambda df, bid: sinks.write_batch(df, sink, bid)))
 
 
-def dropped_by_watermark(query) -> int:
-    """Rows the query's stateful operators dropped as too late."""
-    return sum(int(op.numRowsDroppedByWatermark) for p in query.recentProgress for op in p.stateOperators)
+class DroppedRows(StreamingQueryListener):
+    """Counts the rows that queries drop as too late, over all their micro-batches.
 
+    A query itself keeps the progress of its last batches only."""
 
-def drain(writer, arrivals: Iterable[int] | None = None) -> int:
+    def __init__(self):
+        self.rows: dict[str, int] = {}
+        self.ended: set[str] = set()
+        self.change = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        run = str(event.progress.runId)
+        self.rows[run] = self.rows.get(run, 0) + sum(
+            int(op.numRowsDroppedByWatermark) for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        with self.change:
+            self.ended.add(str(event.runId))
+            self.change.notify_all()
+
+    def of(self, query, patience: float = 300) -> int:
+        """The count of a query that has ended, once its last event is in."""
+        run = str(query.runId)
+        with self.change:
+            if not self.change.wait_for(lambda: run in self.ended, patience):
+                raise RuntimeError("the events of the query did not arrive, so its dropped rows are unknown")
+        return self.rows.get(run, 0)
+
+
+def drain(spark: SparkSession, writer, arrivals: Iterable[int] | None = None) -> int:
     """Run a query to the end of its input and return the number of rows it dropped as too late.
 
     With ``arrivals``, the steps of a replayed table, it runs once per step.
     Such a table is complete, so a dropped row is an error."""
-    dropped = 0
-    for _ in [0] if arrivals is None else arrivals:
-        q = writer.trigger(availableNow=True).start()
-        q.awaitTermination()
-        dropped += dropped_by_watermark(q)
-        if dropped and arrivals is not None:
-            raise RuntimeError(f"{dropped} rows arrived later than the watermark allows; the result would lack them")
+    dropped, late = 0, DroppedRows()
+    spark.streams.addListener(late)
+    try:
+        for _ in [0] if arrivals is None else arrivals:
+            q = writer.trigger(availableNow=True).start()
+            q.awaitTermination()
+            dropped += late.of(q)
+            if dropped and arrivals is not None:
+                raise RuntimeError(f"{dropped} rows arrived later than the watermark allows; the result would lack them")
+    finally:
+        spark.streams.removeListener(late)
     return dropped
 
 
 def run_stream_metrics(spark: SparkSession, stream: DataFrame, area: str | None = None,
                        arrivals: Iterable[int] | None = None) -> DataFrame:
     area = area or _area(spark, "metrics")
-    dropped = drain(metrics_query(stream, f"{area}/sink", f"{area}/checkpoint"), arrivals)
+    dropped = drain(spark, metrics_query(stream, f"{area}/sink", f"{area}/checkpoint"), arrivals)
     return sinks.read_latest(spark, f"{area}/sink", ["service", "window_start"], METRICS_SCHEMA).withColumn(
         "dropped", F.lit(dropped).cast("long"))
 
@@ -94,7 +130,7 @@ def run_stream_alerts(spark: SparkSession, stream: DataFrame, area: str | None =
     """The alerts over all minutes seen so far, one per service and start. An
     alert ends with its last failing minute, also if the service falls silent."""
     area = area or _area(spark, "alerts")
-    drain(minutes_query(stream, f"{area}/sink", f"{area}/checkpoint"), arrivals)
+    drain(spark, minutes_query(stream, f"{area}/sink", f"{area}/checkpoint"), arrivals)
     return alert_runs(sinks.read_latest(spark, f"{area}/sink", ["service", "minute"], MINUTES_SCHEMA))
 
 
@@ -118,7 +154,7 @@ def label_join(predictions: DataFrame, feedback: DataFrame, max_delay: str = "7
 def run_label_join(spark: SparkSession, predictions: DataFrame, feedback: DataFrame,
                    area: str | None = None, arrivals: Iterable[int] | None = None) -> DataFrame:
     area = area or _area(spark, "labels")
-    drain(label_join(predictions, feedback).writeStream.outputMode("append")
+    drain(spark, label_join(predictions, feedback).writeStream.outputMode("append")
           .option("checkpointLocation", f"{area}/checkpoint")
           .foreachBatch(lambda df, bid: sinks.write_batch(df, f"{area}/sink", bid)), arrivals)
     schema = ("log_id bigint, feedback_id bigint, service string, ts timestamp, predicted_class string, "

@@ -110,3 +110,24 @@ def test_streams_take_tables_of_many_files_in_order_of_arrival(spark, tmp_path,
         want = sorted(tuple(norm(row[names.index(c)]) for c in cols) for row in res.fetchall())
         got = sorted(tuple(norm(r[c]) for c in cols) for r in run(spark, str(tmp_path)).collect())
         assert got == want
+
+
+def test_dropped_rows_of_early_batches_are_counted(spark, tmp_path):
+    """The late rows come in the third batch, and the query keeps the progress of the last two of many."""
+    from sparktext.streaming import jobs
+
+    logs = spark.read.parquet(f"{data_dir('sf0.001')}/prediction_logs.parquet")
+    src = tmp_path / "src"
+    src.mkdir()
+    last, first = (logs.orderBy(F.col("ts").desc() if d else "ts").limit(5) for d in (True, False))
+    for i, rows in enumerate([last, last, first, last, last, last]):
+        _drop_file(rows, str(tmp_path / f"s{i}"), src, f"part-{i}")
+        os.utime(src / f"part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    setting = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(setting, 2)
+    try:
+        stream = sinks.file_stream(spark, str(src), logs.schema, max_files=1)
+        dropped = {r["dropped"] for r in jobs.run_stream_metrics(spark, stream, str(tmp_path / "area")).collect()}
+    finally:
+        spark.conf.unset(setting)
+    assert dropped == {5}
