@@ -168,16 +168,18 @@ def find_leaks(rows: DataFrame, key: str, text: str, items: DataFrame, item_key:
 
     Words are compared without case (A-Z) and punctuation, in common runs of
     ``least_words`` or more. Items with fewer words are too short to tell and
-    never match, nor do null or empty texts. Repeated rows give repeated or
-    merged rows of the result, never other matches."""
-    known = stage(_runs(items, item_key, item_text, least_words), "benchmark-items")
+    never match, nor do null or empty texts. Items are told apart by key and
+    text, so several may share a key or have none, and each is searched for.
+    Repeated rows give repeated or merged rows of the result, never other matches."""
+    known = stage(_runs(items, item_key, item_text, least_words).withColumn("item", F.xxhash64("key", "words")),
+                  "benchmark-items")
     shared = stage(_runs(rows, key, text, least_words, _filter_of(known)), "benchmark-runs")
-    item_seeds = known.select(F.col("key").alias("item"), F.explode("seeds").alias("seed")).distinct()
+    item_seeds = known.select("item", F.explode("seeds").alias("seed")).distinct()
     pairs = shared.select("key", "place", "words", F.explode("seeds").alias("seed")).join(item_seeds, "seed") \
         .groupBy("key", "item").agg(F.collect_set(F.struct("place", "words")).alias("runs"))
-    whole = known.groupBy(F.col("key").alias("item")).agg(F.max("words").alias("item_text"))
-    types = [pairs.schema[c].dataType.simpleString() for c in ("key", "item")]
-    covered = pairs.join(whole, "item").select("key", "item", "runs", "item_text").mapInArrow(
+    whole = known.select("item", F.col("key").alias("item_key"), F.col("words").alias("item_text")).dropDuplicates(["item"])
+    types = [x.schema[c].dataType.simpleString() for x, c in ((pairs, "key"), (whole, "item_key"))]
+    covered = pairs.join(whole, "item").select("key", "item_key", "runs", "item_text").mapInArrow(
         _cover(least_words), f"key {types[0]}, item {types[1]}, covered_words int, tiles int, item_words int")
     share = F.col("covered_words") / F.col("item_words")
     name = item_key if item_key != key else f"item_{item_key}"
