@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktext.llm import (archives, decontamination, language, line_index, mixing, placement, quality, secret_scan,
-                            simhash, substrings)
+from sparktext.llm import (archives, decontamination, language, line_index, minhash, mixing, phrases, placement, quality,
+                            secret_scan, simhash, substrings)
 from sparktext.llm.text import word_count
 from sparktext.session import read_table, run_folder
 from sparktext.sources.staging import stage
@@ -84,3 +84,14 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What stays of every document without the 50-byte strings that earlier documents hold."""
     kept = substrings.drop_repeats(read_table(spark, tables_dir, "documents"), "doc_id", "text")
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest document that each one shares most of its three-word runs with; it alone is kept."""
+    found = minhash.near_duplicates(read_table(spark, tables_dir, "documents"), "doc_id", "text", shingle=3, percent=85)
+    return found.select("*", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"), "text", "lang")
