@@ -138,12 +138,13 @@ def llm_quality_proxies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Masking rules, applied in this order: secrets, e-mail addresses, card
-# numbers, phone numbers.
+# numbers, phone numbers. Repetitions don't give back what they took, and an address is
+# searched only from where its characters begin, so long texts take no longer per character.
 REDACTIONS = [
     ("[SECRET]", r"key_[0-9a-f]{16}"),
-    ("[EMAIL]", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"),
+    ("[EMAIL]", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"),
     ("[CARD]", r"[0-9]{4} [0-9]{4} [0-9]{4} [0-9]{4}"),
-    ("[PHONE]", r"\+[0-9](?: ?[0-9]){6,}"),
+    ("[PHONE]", r"\+[0-9](?: ?[0-9]){6,}+"),
 ]
 
 

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparktext.operators.spans import critical_calls
 from sparktext.plans.monitoring import predictions
 from sparktext.session import read_table
 from sparktext.sources.logs import parse_prediction_json_logs
@@ -62,3 +63,8 @@ def trace_bottlenecks(spark: SparkSession, tables_dir: str) -> DataFrame:
     everything = F.sum("own").over(Window.partitionBy(F.lit(1)))  # one row per operation
     return per.select("service", "name", "spans", "errors", (F.col("own") / 1000.0).alias("own_ms"),
                       F.try_divide(F.col("own").cast("double"), everything).alias("share"))
+
+
+def critical_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calls that each request waited for, through all services, and the time that each one cost."""
+    return critical_calls(read_table(spark, tables_dir, "spans"))

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
-from sparktext.plans.monitoring import alert_runs
 from sparktext.session import shared_dir
 from sparktext.sources.prediction_logs import prediction_records
-from sparktext.streaming import sinks
+from sparktext.streaming import alerts, sinks
 
 LATENESS = "72 hours"
 
@@ -109,29 +108,15 @@ def run_stream_metrics(spark: SparkSession, stream: DataFrame, area: str | None
         "dropped", F.lit(dropped).cast("long"))
 
 
-# ---- sustained alerts from counts per minute ----------------------------------
-
-MINUTES_SCHEMA = "service string, minute timestamp, rate double"
-
-
-def minutes_query(stream: DataFrame, sink: str, checkpoint: str, lateness: str = LATENESS):
-    """Error rate per service and minute, upserted each micro-batch. Counts are
-    combined before they are shuffled, so a busy service is no hot key, and
-    the watermark drops the state of closed minutes."""
-    rows = stream.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["log_id"])
-    counts = rows.groupBy("service", F.window("ts", "1 minute").alias("w")).agg(
-        (F.count_if(F.col("status_code") >= 500) / F.count(F.lit(1))).alias("rate"))
-    return (counts.select("service", F.col("w.start").alias("minute"), "rate").writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint).foreachBatch(lambda df, bid: sinks.write_batch(df, sink, bid)))
-
+# ---- sustained alerts ---------------------------------------------------------
 
 def run_stream_alerts(spark: SparkSession, stream: DataFrame, area: str | None = None,
-                      arrivals: Iterable[int] | None = None) -> DataFrame:
-    """The alerts over all minutes seen so far, one per service and start. An
-    alert ends with its last failing minute, also if the service falls silent."""
+                      arrivals: Iterable[int] | None = None, lateness: str = LATENESS) -> DataFrame:
+    """The alerts after the last micro-batch, one per service and start. Each batch
+    has stored them under ``area``, where ``alerts.read_alerts`` finds them at any time."""
     area = area or _area(spark, "alerts")
-    drain(spark, minutes_query(stream, f"{area}/sink", f"{area}/checkpoint"), arrivals)
-    return alert_runs(sinks.read_latest(spark, f"{area}/sink", ["service", "minute"], MINUTES_SCHEMA))
+    drain(spark, alerts.alerts_query(stream, area, lateness), arrivals)
+    return alerts.read_alerts(spark, area).drop("ended")
 
 
 # ---- prediction and feedback matching -----------------------------------------

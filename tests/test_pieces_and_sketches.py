@@ -6,16 +6,34 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from sparktext.operators.subword import UNK, piece_words, segment, tokenize_pieces
+from sparktext.operators.subword import UNK, piece_words, tokenize_pieces
 
 PIECES = {"[UNK]": 0, "un": 5, "unaff": 6, "##aff": 7, "##able": 8, "##a": 9, "##ble": 10, "run": 11, "##ning": 12}
 
 
-def test_segment_takes_longest_piece_each_time():
-    assert segment("unaffable", PIECES, 5, 4) == ["unaff", "##able"]
-    assert segment("running", PIECES, 5, 4) == ["run", "##ning"]
-    assert segment("unx", PIECES, 5, 4) == [UNK]
-    assert segment("", PIECES, 5, 4) == []
+def segment(word):
+    """The longest piece at each place, from left to right."""
+    found, start = [], 0
+    while start < len(word):
+        fits = [("##" if start else "") + word[start:end] for end in range(len(word), start, -1)]
+        piece = next((p for p in fits if p in PIECES), None)
+        if piece is None:
+            return [UNK]
+        found.append(piece)
+        start += len(piece) - 2 * (start > 0)
+    return found
+
+
+def test_random_words_are_cut_from_left_to_right(spark):
+    rng = np.random.default_rng(1)
+    parts = ["un", "unaff", "aff", "able", "a", "ble", "run", "ning", "x"]
+    rows = [(i, ["".join(rng.choice(parts, rng.integers(1, 6))) for _ in range(5)]) for i in range(60)]
+    rows += [(60, ["una" + "a" * 5000]), (61, ["run", "", "run"])]
+    table = spark.createDataFrame([(i, p) for p, i in PIECES.items()], "id int, piece string")
+    words = spark.createDataFrame(rows, "doc_id long, words array<string>")
+    got = {r.doc_id: (r.pieces, r.ids) for r in tokenize_pieces(words, table, "doc_id").collect()}
+    want = {i: [p for word in found for p in segment(word)] for i, found in rows}
+    assert got == {i: (pieces, [PIECES[p] for p in pieces]) for i, pieces in want.items()}
 
 
 def test_tokenize_pieces_in_order(spark):
