@@ -96,42 +96,70 @@ def _may_link(a: str, b: str, percent: int) -> Column:
             & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= MOST_BITS))
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar. Only texts of these pairs are read into sets."""
-    pairs = stage(pairs.distinct(), "similar-candidates")
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+def _sets_of(nodes: DataFrame, classes: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
+    """(node, shingles) of the given nodes, read again from one text each."""
     sources = stage(classes.join(nodes, "node", "left_semi").select("source"), "candidate-texts")
     whole = texts.join(sources, "source", "left_semi").groupBy("source").agg(F.first("text").alias("text"))
-    sets = stage(whole.select("text").mapInArrow(_read_sets(shingle), "node long, shingles array<long>"),
+    return stage(whole.select("text").mapInArrow(_read_sets(shingle), "node long, shingles array<long>"),
                  "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar."""
     both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b")
     shared = F.size(F.array_intersect("one", "other"))
     return both.where(100 * shared >= percent * (F.size("one") + F.size("other") - shared)).select("a", "b")
 
 
+def _pairs_with_rare_shingles(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """The pairs of different components whose sets may be similar by where their first common shingle stands.
+
+    Each set is ordered from its rarest shingle on. What similar sets have in common
+    begins early in both, and is as long as the rest after it at most."""
+    entries = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counted = entries.withColumn("owners", F.count(F.lit(1)).over(Window.partitionBy("shingle")))
+    placed = counted.withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("owners", "shingle")))
+    early = stage(placed.where((F.col("owners") > 1) & (100 * (F.col("place") - 1) <= (100 - percent) * F.col("size")))
+                  .join(components, "node").select("shingle", "node", "component", "size", "place"), "rare-shingles")
+    common = 1 + F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    return early.alias("x").join(early.alias("y"), F.expr(
+        "x.shingle = y.shingle and x.node < y.node and x.component <> y.component")
+        & ((100 + percent) * common >= percent * (F.col("x.size") + F.col("y.size")))).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+
+
 def similar_sets(classes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """(node, component) of all sets with a similar one.
 
     First, sets under one key are compared with a neighbour, in five random orders.
     That connects most of a large group of near copies without forming its pairs.
-    Then, under each key, every two sets that are still apart are compared, so no link is missed."""
+    Then every set that has a likely partner in another component, under any key, is
+    compared with those that share a rare shingle, so no link is missed."""
+    under = Window.partitionBy("key")
     entries = classes.select("node", "n_shingles", "bits", F.posexplode("keys").alias("place", "key"))
+    entries = stage(entries.withColumn("owners", F.count(F.lit(1)).over(under)).where("owners > 1").drop("owners"),
+                    "shared-keys")
     order = Window.partitionBy("key").orderBy(F.xxhash64("node", F.col("place") % WIDTH), "node")
     row = F.struct("node", "n_shingles", "bits")
     neighbours = entries.select(row.alias("x"), F.lag(row).over(order).alias("y")).where(_may_link("x", "y", percent))
-    near = neighbours.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-    links = stage(_confirmed(near, classes, texts, shingle, percent), "similar-neighbours")
+    near = stage(neighbours.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+                 .distinct(), "similar-neighbours")
+    partnered = stage(entries.alias("x").join(
+        entries.alias("y"), F.expr("x.key = y.key and x.node <> y.node") & _may_link("x", "y", percent), "left_semi")
+        .select("node").distinct(), "sets-with-likely-partners")
+    sets = _sets_of(partnered, classes, texts, shingle)
+    links = stage(_confirmed(near, sets, percent), "similar-pairs")
     joined = stage(components(links), "joined-neighbours")
-    named = entries.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    under = Window.partitionBy("key")
+    named = entries.join(partnered, "node", "left_semi").join(joined, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
     apart = stage(named.withColumn("least", F.min("component").over(under))
                   .withColumn("most", F.max("component").over(under)).where("least <> most")
                   .select("key", "node", "component", "n_shingles", "bits"), "sets-apart")
-    far = apart.alias("x").join(apart.alias("y"), F.expr(
-        "x.key = y.key and x.node < y.node and x.component <> y.component")).where(_may_link("x", "y", percent))
-    more = _confirmed(far.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), classes, texts, shingle,
-                      percent)
-    return components(links.union(more))
+    likely = apart.alias("x").join(apart.alias("y"), F.expr("x.key = y.key and x.component <> y.component")
+                                   & _may_link("x", "y", percent), "left_semi")
+    likely = stage(likely.select("node", "component").distinct(), "sets-with-partners-apart")
+    rare = _pairs_with_rare_shingles(sets.join(likely, "node", "left_semi"), likely, percent)
+    return components(links.union(_confirmed(rare, sets, percent)))
 
 
 def near_duplicates(rows: DataFrame, key: str, text: str, shingle: int = 5, percent: int = 80) -> DataFrame:
