@@ -20,9 +20,9 @@ from sparktext.sources.staging import stage
 
 LONGEST = 4
 WORDS = [f"w{i + 1}" for i in range(LONGEST)]
-BLOCK_BYTES = 8 << 20
-#: Buckets that word pairs are counted in, and how many of them share a row.
-BUCKETS, ROW = 1 << 23, 1 << 16
+BLOCK_BYTES = 2 << 20
+#: Buckets that phrases are counted in, and how many of them share a row.
+BUCKETS, ROW = 1 << 25, 1 << 16
 BREAK = b"."
 TO_BREAKS = bytes.maketrans(b",;:!?\n\v\f\r", BREAK * 9)
 UNKNOWN_LANGUAGE = "und"
@@ -32,16 +32,17 @@ class _Hashes(dict):
     """Hashes of words, made when first asked for."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1 << 20:
+        if len(self) > 1 << 18:
             self.clear()
         self[word] = found = xxhash.xxh64_intdigest(word)
         return found
 
 
-def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray]]:
-    """(language, words, whether a word follows in its piece, bucket of it and the next one) of blocks of texts.
+def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], list]]:
+    """(language, words, phrases) of blocks of texts. Pieces are parted by a word that is a full stop.
 
-    Pieces are parted by a word that is a full stop."""
+    The phrases of one to four words have, for each first word, whether the piece
+    goes on so far, and a bucket."""
     hashes = _Hashes()
     for part in slices(batches, 1, BLOCK_BYTES):
         languages = part.column(0).to_pylist()
@@ -51,25 +52,30 @@ def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[byte
             words = text.lower().translate(TO_BREAKS).replace(BREAK, b" . ").split()
             numbers = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
             real = numbers != np.uint64(hashes[BREAK])
-            pairs = mix(mix(numbers[:-1] + np.uint64(hashes[language.encode()])) ^ numbers[1:])
-            yield language, words, real[:-1] & real[1:], (pairs % np.uint64(BUCKETS)).astype(np.int64)
+            inside, hashed, found = real, mix(numbers ^ np.uint64(hashes[language.encode()])), []
+            for ahead in range(LONGEST):
+                if ahead:
+                    inside, hashed = inside[:-1] & real[ahead:], mix(hashed[:-1] ^ numbers[ahead:])
+                found.append((inside, (hashed % np.uint64(BUCKETS)).astype(np.int32)))
+            yield language, words, found
 
 
-def _count_pairs(limit: int):
-    """Occurrences of the word pairs of a task by bucket, up to ``limit``."""
+def _count_phrases(limit: int):
+    """Occurrences of the phrases of a task by bucket, up to ``limit``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.uint8)
-        for _, _, joined, pairs in _streams(batches):
-            buckets, found = np.unique(pairs[joined], return_counts=True)
-            counts[buckets] = np.minimum(counts[buckets] + found, limit)
+        for _, _, found in _streams(batches):
+            for inside, buckets in found:
+                used, times = np.unique(buckets[inside], return_counts=True)
+                counts[used] = np.minimum(counts[used] + times, limit)
         rows = counts.reshape(-1, ROW)
-        used = np.flatnonzero(rows.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([rows[i].tobytes() for i in used],
-                                                                               pa.binary())], ["row", "counts"])
+        for row in np.flatnonzero(rows.any(axis=1)).tolist():
+            yield pa.RecordBatch.from_arrays([pa.array([row], pa.int32()), pa.array([rows[row].tobytes()])],
+                                             ["row", "counts"])
     return run
 
 
-def _frequent_pairs(limit: int):
+def _frequent_buckets(limit: int):
     """For each row of buckets, a bit for each that reaches ``limit`` over all tasks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -85,19 +91,18 @@ def _frequent_pairs(limit: int):
 
 
 def _count_windows(frequent: bytes):
-    """Count the windows of each block, cut before a pair of words that isn't frequent."""
+    """Count the windows of each block, as far as their phrases are frequent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(np.frombuffer(frequent, np.uint8)).view(bool)
-        for language, words, joined, pairs in _streams(batches):
-            goes_on = np.append(joined & bits[pairs], np.zeros(LONGEST, bool))
+        for language, words, found in _streams(batches):
             column = pa.array(words, pa.string()).dictionary_encode()
-            inside = np.ones(len(words), bool)
-            lead = []
-            for ahead in range(LONGEST):
-                place = pa.array(np.arange(ahead, ahead + len(words)), mask=~inside)
-                lead.append(column.indices.take(place))
-                inside = inside & goes_on[ahead:ahead + len(words)]
-            counted = pa.table(lead, WORDS).group_by(WORDS, use_threads=False).aggregate(
+            lead, goes_on = [], np.ones(len(words), bool)
+            for ahead, (inside, buckets) in enumerate(found):
+                goes_on = goes_on[:len(inside)] & inside & bits[buckets]
+                place = np.full(len(words), -1)
+                place[:len(inside)][goes_on] = np.flatnonzero(goes_on) + ahead
+                lead.append(column.indices.take(pa.array(place, mask=place < 0)))
+            counted = pa.table(lead, WORDS).filter(pa.array(found[0][0])).group_by(WORDS, use_threads=False).aggregate(
                 [([], "count_all")]).combine_chunks()
             for batch in counted.to_batches():
                 yield pa.RecordBatch.from_arrays(
@@ -109,21 +114,21 @@ def _count_windows(frequent: bytes):
 def phrase_counts(rows: DataFrame, text: str, lang: str, least: int) -> DataFrame:
     """(lang, size, phrase, f) of all words and phrases that occur ``least`` times; size 0 counts the words of a language.
 
-    Since both neighbours of a frequent phrase's words are frequent pairs, windows are
-    cut at rare ones. These are told by counts in a fixed number of buckets, 1 MB of
-    bits, which may let rare pairs pass, but never stop a frequent one."""
+    A frequent phrase begins with frequent ones only, so windows end before they get rare, and
+    those of rare words are empty.
+    That is told by counts in a fixed number of buckets, 4 MB of bits. They may let rare
+    phrases pass, more of them in larger corpora, but never stop a frequent one."""
     texts = rows.select(F.coalesce(F.col(lang), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
                         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     limit = min(least, 255)
-    buckets = texts.mapInArrow(_count_pairs(limit), "row int, counts binary").repartition("row").mapInArrow(
-        _frequent_pairs(limit), "row int, frequent binary")
+    buckets = texts.mapInArrow(_count_phrases(limit), "row int, counts binary").repartition("row").mapInArrow(
+        _frequent_buckets(limit), "row int, frequent binary")
     frequent = bytearray(BUCKETS // 8)
     for row, bits in buckets.collect():
         frequent[row * ROW // 8:(row + 1) * ROW // 8] = bits
     windows = texts.mapInArrow(_count_windows(bytes(frequent)),
                                f"lang string, {' string, '.join(WORDS)} string, n long")
-    counts = windows.where(F.col("w1") != BREAK.decode()).rollup("lang", *WORDS).agg(
-        F.sum("n").alias("f"), F.grouping_id().alias("level"))
+    counts = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
     size = LONGEST - F.bit_count("level")
     last = F.get(F.array(*WORDS), F.col("size") - 1)
     return counts.where("lang is not null").withColumn("size", size).where(
