@@ -30,8 +30,12 @@ MAX_EVIDENCE = 50.0
 #: Pages' worth of belief in the wider group when a host or domain has few pages.
 PRIOR_PAGES = 5.0
 
-HIDDEN = re.compile(r"<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
-DECLARED = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z]{2,3})\b", re.I)
+#: What opens a part of a page that isn't shown, and what closes it.
+HIDING = re.compile(r"<(!--|script\b|style\b)", re.I)
+CLOSING = {"!--": re.compile("-->"), "script": re.compile(r"</script\s*>", re.I),
+           "style": re.compile(r"</style\s*>", re.I)}
+TAG = re.compile(r"<[^<>]*>")
+DECLARED = re.compile(r"<html\b[^<>]*?\blang\s*=\s*[\"']?([A-Za-z]{2,3})\b", re.I)
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)"
 
 
@@ -79,13 +83,28 @@ def fit(rows: DataFrame, key: str, text: str, label: str, max_texts: int = 10_00
     return Model(languages, np.log(counts / counts.sum(1, keepdims=True)).T.astype(np.float32))
 
 
+def visible_text(page: str) -> str:
+    """The page without comments, scripts, styles and tags. A part that is never closed is
+    shown; its end is searched once, so the time grows with the length of the page."""
+    shown, start, at, unclosed = [], 0, 0, set()
+    while opened := HIDING.search(page, at):
+        kind, at = opened[1].lower(), opened.end()
+        closed = None if kind in unclosed else CLOSING[kind].search(page, at)
+        if closed:
+            shown.append(page[start:opened.start()])
+            start = at = closed.end()
+        else:
+            unclosed.add(kind)
+    return html.unescape(TAG.sub(" ", " ".join([*shown, page[start:]])))
+
+
 def _score(weights: np.ndarray):
     """Mean log-likelihood of each text times its evidence, and the declared language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 2, BLOCK_BYTES):
             pages = part.column(2).to_pylist()
             declared = [m[1].lower() if (m := DECLARED.search(page)) else "" for page in pages]
-            texts = [html.unescape(HIDDEN.sub(" ", page)).encode("utf-8", "replace") for page in pages]
+            texts = [visible_text(page).encode("utf-8", "replace") for page in pages]
             codes, lengths = _trigrams(texts)
             sums = np.add.reduceat(weights[codes], np.cumsum(lengths) - lengths, dtype=np.float64)
             evidence = np.where(lengths > 2, np.minimum(lengths / 3, MAX_EVIDENCE), 0)

@@ -62,3 +62,12 @@ def test_other_evidence_decides_pages_without_text(spark):
     found = {(r.id, r.language) for r in got.collect()}
     assert {(0, "de"), (30, "en"), (90, "de"), (91, "de"), (92, "en")} <= found and got.count() == len(pages)
     assert language.identify(got.where("id < 0").selectExpr("id", "host url", "host html"), "id", "url", "html", model).count() == 0
+
+
+def test_malformed_pages_take_no_longer_per_character():
+    for mark in ("<!-- x ", "<script ", "<html ", "<", "<style>a</script>"):
+        page = "Hello " + mark * 300_000  # made up: none of these is ever closed
+        assert language.visible_text(page).startswith("Hello ")
+        assert language.DECLARED.search(page) is None
+    page = "a<b>c</b><!-- d <p> -->e<SCRIPT x>f</script >g<style>h</style>&amp;<!-- i"
+    assert language.visible_text(page).split() == ["a", "c", "e", "g", "&<!--", "i"]
