@@ -3,7 +3,7 @@ alerts, feature preparation, metric series and traces."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktext.operators.ordering import exact_percentiles, running_sums
@@ -27,9 +27,12 @@ def _day(c="ts"):
     return F.date_trunc("day", F.col(c))
 
 
-def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned prediction records (see ``clean_predictions``), with input_chars."""
-    return clean_predictions(read_table(spark, tables_dir, "prediction_logs"))
+def predictions(spark: SparkSession, tables_dir: str, where: Column | str = "true") -> DataFrame:
+    """Cleaned prediction records (see ``clean_predictions``), with input_chars.
+
+    ``where`` is a condition on the raw columns. Copies are identical, so it
+    goes before their removal, and down to the scan."""
+    return clean_predictions(read_table(spark, tables_dir, "prediction_logs").where(where))
 
 
 def ingest_prediction_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +54,7 @@ def labelled_pairs(spark: SparkSession, tables_dir: str, how: str = "inner") ->
 
 def log_triage(spark: SparkSession, tables_dir: str, min_level: str = "WARNING") -> DataFrame:
     allowed = LEVELS[LEVELS.index(min_level):]
-    rows = predictions(spark, tables_dir).where(F.col("level").isin(allowed))
+    rows = predictions(spark, tables_dir, F.col("level").isin(allowed))
     return rows.groupBy("service", "level").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("request_id").alias("requests"),
@@ -60,7 +63,7 @@ def log_triage(spark: SparkSession, tables_dir: str, min_level: str = "WARNING")
 
 
 def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = predictions(spark, tables_dir).where(F.col("latency_ms").isNotNull()).select(
+    rows = predictions(spark, tables_dir, "latency_ms >= 0").select(
         "service", "model_version", _hour().alias("hour"), "latency_ms")
     pct = exact_percentiles(rows, "latency_ms", {"p50": 0.5, "p95": 0.95, "p99": 0.99},
                             group=["service", "model_version", "hour"])
@@ -70,7 +73,7 @@ def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latency_percentiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 2000) -> DataFrame:
     """Mergeable quantile sketches per service and day: partial sketches are
     combined map-side, so the whole history costs one small shuffle."""
-    rows = predictions(spark, tables_dir).where(F.col("latency_ms").isNotNull())
+    rows = predictions(spark, tables_dir, "latency_ms >= 0")
     q = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
     agg = rows.groupBy("service", _day().alias("day")).agg(F.count(F.lit(1)).alias("requests"), q.alias("_q"))
     return agg.select("service", "day", "requests",
