@@ -13,7 +13,7 @@ SCHEMA = ("span_id string, parent_id string, trace_id string, service string, na
 
 
 def frame(spark, spans):
-    moment = lambda micros: START + dt.timedelta(microseconds=micros)
+    moment = lambda micros: START + dt.timedelta(microseconds=micros)
     return spark.createDataFrame([(i, p, "t", "s", f"call {i}", moment(a), moment(b), "ok", 7)
                                   for i, p, a, b in spans], SCHEMA)
 

@@ -68,7 +68,7 @@ def test_usage_of_overlapping_periods(spark):
     rows.append(("quiet", START, None, None))
     table = spark.createDataFrame(rows, "service string, ts timestamp, latency_ms double, user_id string")
     hours = usage_periods.summarize_hours(table)
-    at = lambda h: START + dt.timedelta(hours=h)
+    at = lambda h: START + dt.timedelta(hours=h)
     periods = [(at(0), at(50)), (at(20), at(60)), (at(60), at(61))]
     got = usage_periods.usage_of_periods(hours, spark.createDataFrame(periods, "start timestamp, end timestamp")).collect()
     assert {(r.service, r.start) for r in got} == {(s, p[0]) for s in "ab" for p in periods} | {("quiet", at(0))}
