@@ -3,16 +3,22 @@
 Runs of five words that a document shares with an item are the seeds. For each
 document and item with a common seed, the longest common runs of words are
 marked one after the other, without overlap. The share of the item's words
-that end up marked tells how much of it the document holds, in any order."""
+that end up marked tells how much of it the document holds, in any order.
+
+Tiles that cover enough of an item hold a known number of its seeds at least.
+So as many of its most common seeds, less one, can't be all that a document
+has of it, and aren't looked up: phrases that most documents and items share
+pair none of them."""
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktext.llm.rolling import BASE, INVERSE, mix, powers, running_sums
@@ -146,22 +152,55 @@ def tile(runs: list[list[bytes]], item: list[bytes], least: int) -> list[tuple[i
     return tiles
 
 
-def _cover(least: int):
+def least_seeds(words: int, size: int, coverage: float) -> int:
+    """How many of an item's seeds lie in tiles that cover this share of its ``words``.
+
+    A tile of n words holds n - size + 1 seeds, which is one for ``size`` words at least."""
+    return max(1, math.ceil((words * coverage - 1e-6) / size))
+
+
+def _cover(size: int, coverage: float):
+    """Tile every candidate item of a document with the runs that share its seeds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            covered, tiles, total = [], [], []
-            for runs, item in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                words = WORD.findall(item)
-                found = tile([WORD.findall(r["words"]) for r in sorted(runs, key=lambda r: r["place"])], words, least)
-                covered.append(sum(size for _, size in found))
-                tiles.append(len(found))
-                total.append(len(words))
+            found = []
+            for row in range(batch.num_rows):
+                runs = sorted(batch.column(1)[row].as_py(), key=lambda r: (r["place"], r["words"]))
+                holders: dict[int, list[int]] = {}
+                for number, held in enumerate(runs):
+                    for seed in set(held["seeds"]):
+                        holders.setdefault(seed, []).append(number)
+                split: dict[int, list[bytes]] = {}
+                for item in batch.column(2)[row].as_py():
+                    words = WORD.findall(item["words"])
+                    common = [s for s in item["seeds"] if s in holders]
+                    if len(common) < least_seeds(len(words), size, coverage):
+                        continue
+                    wanted = sorted({number for seed in set(common) for number in holders[seed]})
+                    for number in wanted:
+                        if number not in split:
+                            split[number] = WORD.findall(runs[number]["words"])
+                    tiles = tile([split[number] for number in wanted], words, size)
+                    found.append((row, item["key"], sum(n for _, n in tiles), len(tiles), len(words)))
+            rows, keys, *counts = zip(*found) if found else [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *(pa.array(x, pa.int32()) for x in (covered, tiles, total))],
+                [batch.column(0).take(pa.array(rows, pa.int64())),
+                 pa.array(keys, batch.schema.field(2).type.value_type.field("key").type),
+                 *(pa.array(x, pa.int32()) for x in counts)],
                 ["key", "item", "covered_words", "tiles", "item_words"])
     return run
 
 
+def _telling_seeds(known: DataFrame, shared: DataFrame, size: int, coverage: float) -> DataFrame:
+    """(item, seed): the rarest seeds of each item, of which every document that holds enough of it has one."""
+    common = shared.select(F.explode("seeds").alias("seed")).groupBy("seed").agg(F.count(F.lit(1)).alias("n"))
+    counted = known.select("item", F.size("seeds").alias("positions"), F.explode("seeds").alias("seed")).join(common, "seed")
+    least = F.greatest(F.lit(1), F.ceil(((F.col("positions") + size - 1) * coverage - 1e-6) / size))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("n"), "seed"))
+    return counted.select("item", "seed", rank.alias("rank"), least.alias("least")).where("rank >= least") \
+        .select("item", "seed").distinct()
+
+
 def find_leaks(rows: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str,
                least_words: int = 5, min_coverage: float = 0.8) -> DataFrame:
     """(key, item key, covered_words, tiles, item_words, coverage) where a text holds ``min_coverage`` of an item.
@@ -170,17 +209,22 @@ def find_leaks(rows: DataFrame, key: str, text: str, items: DataFrame, item_key:
     ``least_words`` or more. Items with fewer words are too short to tell and
     never match, nor do null or empty texts. Items are told apart by key and
     text, so several may share a key or have none, and each is searched for.
-    Repeated rows give repeated or merged rows of the result, never other matches."""
-    known = stage(_runs(items, item_key, item_text, least_words).withColumn("item", F.xxhash64("key", "words")),
-                  "benchmark-items")
+    Texts with equal keys count as one, and repeated items as one."""
+    known = stage(_runs(items, item_key, item_text, least_words).withColumn("item", F.xxhash64("key", "words"))
+                  .dropDuplicates(["item"]), "benchmark-items")
     shared = stage(_runs(rows, key, text, least_words, _filter_of(known)), "benchmark-runs")
-    item_seeds = known.select("item", F.explode("seeds").alias("seed")).distinct()
-    pairs = shared.select("key", "place", "words", F.explode("seeds").alias("seed")).join(item_seeds, "seed") \
-        .groupBy("key", "item").agg(F.collect_set(F.struct("place", "words")).alias("runs"))
-    whole = known.select("item", F.col("key").alias("item_key"), F.col("words").alias("item_text")).dropDuplicates(["item"])
-    types = [x.schema[c].dataType.simpleString() for x, c in ((pairs, "key"), (whole, "item_key"))]
-    covered = pairs.join(whole, "item").select("key", "item_key", "runs", "item_text").mapInArrow(
-        _cover(least_words), f"key {types[0]}, item {types[1]}, covered_words int, tiles int, item_words int")
+    pairs = shared.select("key", F.explode("seeds").alias("seed")) \
+        .join(_telling_seeds(known, shared, least_words, min_coverage), "seed").select("key", "item").distinct()
+    entry = known.select("item", F.struct("key", "words", "seeds").alias("entry"))
+    run = F.struct("place", "words", "seeds")
+    # One grouping brings a text's runs and its candidates together, also under a null key.
+    sides = shared.select("key", run.alias("run")).unionByName(
+        pairs.join(entry, "item").select("key", "entry"), allowMissingColumns=True)
+    texts = sides.groupBy("key").agg(F.collect_list("run").alias("runs"), F.collect_list("entry").alias("items")) \
+        .where(F.size("items") > 0)
+    types = [x.schema["key"].dataType.simpleString() for x in (shared, known)]
+    covered = texts.mapInArrow(_cover(least_words, min_coverage),
+                               f"key {types[0]}, item {types[1]}, covered_words int, tiles int, item_words int")
     share = F.col("covered_words") / F.col("item_words")
     name = item_key if item_key != key else f"item_{item_key}"
     return covered.where(share >= min_coverage).select(

@@ -19,38 +19,54 @@ MARKS = r"[#*$%&<>|{}~^\\]"
 SEPARATORS = "|»•"
 #: Sentences and headings end in one of these.
 ENDINGS = ".!?:;,…。！？'\")]»”"
-#: Phrases of page furniture, in lower case.
+#: Phrases of page furniture, in lower case: English, French, German and Spanish.
 BOILERPLATE = ("accept all cookies", "accept cookies", "we use cookies", "cookie policy", "cookie settings",
                "privacy policy", "terms of use", "terms of service", "enable javascript", "all rights reserved",
-               "sign up for our newsletter", "lorem ipsum")
+               "sign up for our newsletter", "lorem ipsum", "tous droits réservés", "politique de confidentialité",
+               "alle rechte vorbehalten", "datenschutzerklärung", "todos los derechos reservados",
+               "política de privacidad")
+#: Longer lines are paragraphs, which may mention a privacy policy without being one.
+MAX_FURNITURE_WORDS = 20
 
 
 def _occurrences(text: Column, character: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(character), F.lit("")))
 
 
-def judged_lines(lines: Column) -> Column:
+def judged_lines(lines: Column, boilerplate: tuple[str, ...] = BOILERPLATE) -> Column:
     """Each of ``lines`` (line), and whether it is punctuation, navigation or boilerplate (fails).
 
-    Words are counted by the spaces between them. Punctuation: more than one
-    symbol or double exclamation mark for four words. Navigation: a separator for three words and two at
-    least, or three words at most that end no sentence. Blank lines pass."""
-    def measure(line: Column) -> Column:
-        separators = sum((_occurrences(line, c) for c in SEPARATORS[1:]), _occurrences(line, SEPARATORS[0]))
+    Lines are judged without ASCII whitespace at their ends, and blank ones
+    pass. Where most characters take three bytes or more in UTF-8, as in scripts
+    without spaces, two characters count as a word. Punctuation: three or more
+    symbols or double exclamation marks, and more than one for four words.
+    Navigation: two or more separators and one for three words at least, or
+    three words at most that end no sentence. Boilerplate: a line of at most
+    ``MAX_FURNITURE_WORDS`` words with one of the phrases."""
+    def trimmed(line: Column) -> Column:
+        return F.struct(line.alias("line"), F.btrim(line, F.lit(" \t\r\x0b\x0c")).alias("text"))
+
+    def measure(x: Column) -> Column:
+        spaced = F.regexp_count(x.text, F.lit(r"[^\x20\x09-\x0D]+"))
+        dense = F.octet_length(x.text) > 2 * F.length(x.text)
+        separators = sum((_occurrences(x.text, c) for c in SEPARATORS[1:]), _occurrences(x.text, SEPARATORS[0]))
         return F.struct(
-            line.alias("line"), (_occurrences(line, " ") + 1).alias("words"), (F.regexp_count(line, F.lit(MARKS)) + _occurrences(line, "!!") / 2).alias("marks"),
-            separators.alias("separators"), F.right(F.rtrim(line), F.lit(1)).alias("last"),
-            F.length(line).alias("length"), F.lower(line).alias("lower"))
+            x.line.alias("line"), x.text.alias("text"),
+            F.when(dense, F.greatest(spaced, F.ceil(F.length(x.text) / 2))).otherwise(spaced).alias("words"),
+            (F.regexp_count(x.text, F.lit(MARKS)) + _occurrences(x.text, "!!") / 2).alias("marks"),
+            separators.alias("separators"))
 
     def fails(x: Column) -> Column:
+        symbols = (x.marks >= 3) & (x.marks * 4 > x.words)
         menu = (x.separators >= 2) & (x.separators * 3 >= x.words)
-        entry = (x.words <= 3) & (x.length <= 30) & ~F.contains(F.lit(ENDINGS), x["last"])
+        entry = x.words.between(1, 3) & (F.length(x.text) <= 30) & ~F.contains(F.lit(ENDINGS), F.right(x.text, F.lit(1)))
         furniture = F.lit(False)
-        for phrase in BOILERPLATE:
-            furniture = furniture | F.contains(x.lower, F.lit(phrase))
-        return F.struct(x.line.alias("line"), ((x.marks * 4 > x.words) | menu | entry | furniture).alias("fails"))
+        for phrase in boilerplate:
+            furniture = furniture | F.contains(F.lower(x.text), F.lit(phrase))
+        return F.struct(x.line.alias("line"),
+                        (symbols | menu | entry | ((x.words <= MAX_FURNITURE_WORDS) & furniture)).alias("fails"))
 
-    return F.transform(F.transform(lines, measure), fails)
+    return F.transform(F.transform(F.transform(lines, trimmed), measure), fails)
 
 
 def _repeated_words(frame: DataFrame) -> DataFrame:
