@@ -119,7 +119,8 @@ def write_archives(rows: DataFrame, key: str, url: str, payload: str, folder: st
     frames = described.select(text_key, "url", "size", "digest", "same", "payload").mapInArrow(
         _compress_responses(dictionary, date), "key string, url string, size long, digest string, same binary, frame binary")
     other = F.when(F.col("original").cast("string") != F.col("key"), F.col("original").cast("string"))
-    records = frames.join(originals, "same", "left").select("key", "url", "size", "digest", "frame", other)
+    # Adaptive execution cuts and joins partitions to its advisory size, so no archive grows with the table.
+    records = frames.join(originals, "same", "left").select("key", "url", "size", "digest", "frame", other).hint("rebalance")
     laid_out = records.mapInArrow(_lay_out(dictionary, date), "frame binary")
     laid_out.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME).text(folder)
 

@@ -60,12 +60,14 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store every page in web archives and return what they hold, read back and validated."""
+    """Store every page in web archives and return what they hold, read back and validated.
+
+    Pages without an id come back without one."""
     folder = run_folder(spark, "archives")
     archives.write_archives(read_table(spark, tables_dir, "pages"), "page_id", "url", "html", folder)
     return archives.read_archives(spark, folder).select(
-        F.col("record_key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        F.col("refers_to").cast("long").alias("refers_to"), "problem")
+        F.col("record_key").try_cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").try_cast("long").alias("refers_to"), "problem")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from sparktext.llm import archives, language
+from sparktext.llm import archives, language, queries
 from sparktext.session import read_table, run_folder
 
 
@@ -27,6 +27,16 @@ def test_archives_return_what_was_written(spark):
         assert refers_to or bytes(got[i].payload) == data
 
 
+def test_pages_without_an_id_come_back(spark):
+    tables = run_folder(spark, "pages-test")
+    page = "long page " * 200
+    rows = [(None, "u", page), (None, "u", page), (3, "u", page), (None, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tables}/pages.parquet")
+    got = queries.archived_pages(spark, tables).collect()
+    assert sorted((r.page_id or 0, r.record_type, r.refers_to or 0, r.payload_bytes) for r in got) == [
+        (0, "response", 0, 0), (0, "revisit", 3, 2000), (0, "revisit", 3, 2000), (3, "response", 0, 2000)]
+
+
 def test_empty_tables_and_damaged_archives(spark):
     folder = run_folder(spark, "archives-test")
     none = spark.createDataFrame([], "id long, url string, html string")
