@@ -76,10 +76,10 @@ def report_incidents(incidents: DataFrame, minutes: DataFrame, failed: DataFrame
                         F.col("suspect.name").alias("suspect_name"))
 
 
-def incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incidents of all services, each with its extent and the operation that failed most."""
+def incident_report(spark: SparkSession, tables_dir: str, min_minutes: int = 5) -> DataFrame:
+    """Incidents of all services, from alerts of ``min_minutes`` or more, each with its extent and likeliest cause."""
     minutes = stage(error_minutes(predictions(spark, tables_dir)), "error-minutes")
-    incidents = stage(merge_alerts(alert_runs(minutes).select("service", "start", "end")), "incidents")
+    incidents = stage(merge_alerts(alert_runs(minutes, min_minutes=min_minutes).select("service", "start", "end")), "incidents")
     failed = predictions(spark, tables_dir, "status_code >= 500").select("service", "ts", "user_id")
     return report_incidents(incidents, minutes, failed, read_table(spark, tables_dir, "spans"))
 

@@ -27,6 +27,14 @@ def test_a_planted_slice_is_found_and_its_surroundings_are_not(spark):
     assert slices.find_weak_slices(table.where("a = 'a9'"), ("a", "b")).count() == 0
 
 
+def test_incidents_from_single_minutes_equal_sql(spark):
+    """Small tables have no alert of five minutes."""
+    path = data_dir("sf0.01")
+    found = incidents.incident_report(spark, path, min_minutes=1).cache()
+    assert found.count() > 10
+    compare(found, duck(path), incidents.INCIDENT_REPORT_SQL.replace("minutes >= 5", "minutes >= 1"))
+
+
 def test_alerts_that_touch_are_one_incident(spark):
     def at(minute):
         return START + dt.timedelta(minutes=minute)
