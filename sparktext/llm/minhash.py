@@ -27,6 +27,8 @@ SEEDS = np.random.default_rng(42).integers(1 << 63, size=CHUNKS * WIDTH).astype(
 #: Of the symbols' last bits, as many differ by chance with 3 in 10 million pairs of sets with 85% in common.
 MOST_BITS = 13
 BLOCK_BYTES = 2 << 20
+#: Short hashes of texts. A table of them has at most so many rows, which bounds what is broadcast.
+SLOTS = 1 << 20
 
 
 def _sets(texts: list[bytes], shingle: int) -> list[np.ndarray]:
@@ -97,9 +99,14 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 
 
 def _sets_of(nodes: DataFrame, classes: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
-    """(node, shingles) of the given nodes, read again from one text each."""
+    """(node, shingles) of the given nodes, read again from one text each.
+
+    Texts are first compared by short hashes, so that most others aren't shuffled."""
     sources = stage(classes.join(nodes, "node", "left_semi").select("source"), "candidate-texts")
-    whole = texts.join(sources, "source", "left_semi").groupBy("source").agg(F.first("text").alias("text"))
+    slot = F.pmod("source", F.lit(SLOTS))
+    slots = F.broadcast(sources.select(slot.alias("slot")).distinct())
+    likely = texts.join(slots, slot == F.col("slot"), "left_semi")
+    whole = likely.join(sources, "source", "left_semi").groupBy("source").agg(F.first("text").alias("text"))
     return stage(whole.select("text").mapInArrow(_read_sets(shingle), "node long, shingles array<long>"),
                  "shingle-sets")
 
