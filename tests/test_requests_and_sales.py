@@ -4,6 +4,7 @@ import datetime as dt
 import math
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,3 +132,18 @@ def test_filter_features_are_those_behind_the_logits(spark):
     for key, f in features.items():
         assert len(f) == 300 and min(f) >= 0
         assert w["cnn_fc"] @ f + w["cnn_fc_b"][:, 0] == pytest.approx(logits[key])
+
+
+def test_one_pass_over_the_points_serves_many_steps(spark):
+    """From centres at one end of evenly spread points it takes far more steps than passes."""
+    vectors = np.random.default_rng(3).uniform(size=(3000, 2))
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "word_id long, vector array<double>")
+    spark.sparkContext.setJobGroup("settle", "clustering")
+    try:
+        centers = clustering._settle(points, vectors[vectors[:, 0].argsort()[:12]])
+        passes = len(spark.sparkContext.statusTracker().getJobIdsForGroup("settle"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    nearest = ((vectors[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose(centers, [vectors[nearest == i].mean(axis=0) for i in range(12)], atol=1e-9)
+    assert passes < 25
