@@ -1,18 +1,19 @@
 """Distributed training of the pooled bag-of-words classifier.
 
-Each optimisation step is one Spark job over a persisted table of encoded
-rows: every task computes the partial gradient of its rows against the
-broadcast parameters, gradient arrays are summed per (parameter, row) on
-the cluster, and only parameter-sized arrays come back to the Spark driver,
-which applies the Adam update. History and weights are written as tables."""
+Each epoch is one Spark job: every task takes Adam steps over batches of its own
+rows, from the broadcast parameters on. What the tasks changed is averaged, summed
+per (parameter, row) on the cluster, so that only parameter-sized arrays come back
+to the Spark driver. History and weights are written as tables."""
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +70,26 @@ def _forward(params: BowParams, ids_list, labels):
     return pooled, z, p, y, loss, right
 
 
+def _gradients(params: BowParams, ids_list: list, labels, train_embeddings: bool) -> pd.DataFrame:
+    """Gradients summed over the rows, and a stats row [loss sum, right, rows]."""
+    pooled, _, gz, y, loss, right = _forward(params, ids_list, labels)
+    gz[np.arange(len(y)), y] -= 1.0
+    names, idx, grads = ["fc", "fc_b", "_stats"], [0, 0, 0], [
+        (gz.T @ pooled).ravel(), gz.sum(axis=0), np.array([loss.sum(), right.sum(), len(y)], float)]
+    sizes = np.array([0 if ids is None else len(ids) for ids in ids_list])
+    if train_embeddings and sizes.any():
+        shares = (gz @ params.fc) / np.maximum(sizes, 1)[:, None]
+        words, at = np.unique(np.concatenate([ids for ids, n in zip(ids_list, sizes) if n]).astype(np.int64),
+                              return_inverse=True)
+        sums = np.zeros((len(words), shares.shape[1]))
+        np.add.at(sums, at, np.repeat(shares, sizes, axis=0))
+        learnt = words != params.pad_id
+        names += ["emb"] * int(learnt.sum())
+        idx += words[learnt].tolist()
+        grads += list(sums[learnt])
+    return pd.DataFrame({"name": names, "row": idx, "g": grads})
+
+
 def gradient_job(rows: DataFrame, params: BowParams, train_embeddings: bool) -> DataFrame:
     """Per-task partial gradients (summed over rows, not yet averaged) and a
     stats row [loss sum, right, rows]."""
@@ -79,34 +100,62 @@ def gradient_job(rows: DataFrame, params: BowParams, train_embeddings: bool) ->
         for pdf in batches:
             if pdf.empty:
                 continue
-            ids_list = list(pdf["ids"])
-            pooled, _, p, y, loss, right = _forward(prm, ids_list, pdf["label"])
-            gz = p.copy()
-            gz[np.arange(len(y)), y] -= 1.0
-            names, idx, grads = ["fc", "fc_b", "_stats"], [0, 0, 0], [
-                (gz.T @ pooled).ravel().tolist(), gz.sum(axis=0).tolist(),
-                [float(loss.sum()), float(right.sum()), float(len(y))]]
-            if train_embeddings:
-                gpool = gz @ prm.fc
-                acc: dict[int, np.ndarray] = {}
-                for i, ids in enumerate(ids_list):
-                    if ids is None or not len(ids):
-                        continue
-                    arr = np.asarray(ids, dtype=np.int64)
-                    share = gpool[i] / len(arr)
-                    uniq, counts = np.unique(arr, return_counts=True)
-                    for u, c in zip(uniq, counts):
-                        if u == prm.pad_id:
-                            continue
-                        acc[int(u)] = acc.get(int(u), 0.0) + share * c
-                for u, g in acc.items():
-                    names.append("emb")
-                    idx.append(u)
-                    grads.append(g.tolist())
-            yield pd.DataFrame({"name": names, "row": idx, "g": grads})
+            yield _gradients(prm, list(pdf["ids"]), pdf["label"], train_embeddings)
     return rows.select("ids", "label").mapInPandas(run, GRAD_SCHEMA)
 
 
+def _arrays(params: BowParams, opt: Adam, train_embeddings: bool) -> dict[str, np.ndarray]:
+    """All that steps change, by name: the parameters and Adam's moments of each."""
+    found = {}
+    for name in ["fc", "fc_b"] + ["emb"] * train_embeddings:
+        param = getattr(params, name)
+        found |= {name: param, f"{name}.m": opt.m.setdefault(name, np.zeros_like(param)),
+                  f"{name}.v": opt.v.setdefault(name, np.zeros_like(param))}
+    return found
+
+
+def local_steps_job(rows: DataFrame, params: BowParams, opt: Adam, train_embeddings: bool,
+                    batch_size: int) -> DataFrame:
+    """Each task steps through its rows, in their order and ``batch_size`` at a time.
+    Yields its changes of all parameters and moments, times its rows, and a stats
+    row [rows, steps times rows]."""
+    _arrays(params, opt, train_embeddings)
+    bc = rows.sparkSession.sparkContext.broadcast((params, opt))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before, before_opt = bc.value
+        own, own_opt = copy.deepcopy((before, before_opt))
+        seen = 0
+        for pdf in batches:
+            for start in range(0, len(pdf), batch_size):
+                part = pdf.iloc[start:start + batch_size]
+                apply_step(own, _gradients(own, list(part["ids"]), part["label"], train_embeddings), own_opt,
+                           train_embeddings)
+            seen += len(pdf)
+        if not seen:
+            return
+        steps = own_opt.t - before_opt.t
+        yield pd.DataFrame({"name": ["_stats"], "row": [0], "g": [[float(seen), float(seen * steps)]]})
+        old = _arrays(before, before_opt, train_embeddings)
+        for name, new in _arrays(own, own_opt, train_embeddings).items():
+            change = np.atleast_2d((new - old[name]) * seen)
+            changed = np.flatnonzero(change.any(axis=1))
+            if len(changed):
+                yield pd.DataFrame({"name": name, "row": changed.astype(np.int32), "g": list(change[changed])})
+    return rows.select("ids", "label").mapInPandas(run, GRAD_SCHEMA)
+
+
+def apply_changes(params: BowParams, opt: Adam, summed: pd.DataFrame, train_embeddings: bool) -> None:
+    """Move parameters and moments by the mean change of the tasks, weighted by their rows."""
+    stats = _one(summed, "_stats")
+    if stats is None:
+        return
+    opt.t += round(stats[1] / stats[0])
+    arrays = _arrays(params, opt, train_embeddings)
+    for name, changes in summed[summed["name"] != "_stats"].groupby("name"):
+        np.atleast_2d(arrays[name])[changes["row"].to_numpy()] += np.stack(changes["g"].to_numpy()) / stats[0]
+
+
 def summed_gradients(grads: DataFrame) -> pd.DataFrame:
     """Sum partial gradients across tasks on the cluster, whole arrays per
     (parameter, row): each row gathers at most one partial array per task, so
@@ -114,7 +163,7 @@ def summed_gradients(grads: DataFrame) -> pd.DataFrame:
     merged = grads.groupBy("name", "row").agg(F.collect_list("g").alias("_parts"))
     total = F.aggregate(F.slice("_parts", 2, F.greatest(F.size("_parts") - 1, F.lit(0))),
                         F.element_at("_parts", 1), lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
-    return merged.select("name", "row", total.alias("g")).toPandas()
+    return merged.select("name", "row", total.alias("g")).toArrow().to_pandas()
 
 
 def _one(summed: pd.DataFrame, name: str) -> np.ndarray | None:
@@ -178,14 +227,15 @@ def predict_job(rows: DataFrame, params: BowParams, key: str = "review_id") -> D
 
 def weights_frame(spark: SparkSession, params: BowParams) -> DataFrame:
     """Weights as rows (name, row, values)."""
-    rows = [("emb", i, params.emb[i].tolist()) for i in range(params.emb.shape[0])]
-    rows += [("fc", i, params.fc[i].tolist()) for i in range(params.fc.shape[0])]
-    rows += [("fc_b", 0, params.fc_b.tolist())]
-    return spark.createDataFrame(rows, "name string, row int, values array<double>")
+    parts = {"emb": params.emb, "fc": params.fc, "fc_b": params.fc_b[None]}
+    return spark.createDataFrame(pa.table({
+        "name": pa.array([name for name, part in parts.items() for _ in part]),
+        "row": pa.array([i for part in parts.values() for i in range(len(part))], pa.int32()),
+        "values": pa.array([row for part in parts.values() for row in part], pa.list_(pa.float64()))}))
 
 
 def read_weights(spark: SparkSession, path: str, pad_id: int = 1) -> BowParams:
-    pdf = spark.read.parquet(path).toPandas()
+    pdf = spark.read.parquet(path).toArrow().to_pandas()
     emb = pdf[pdf["name"] == "emb"].sort_values("row")
     fc = pdf[pdf["name"] == "fc"].sort_values("row")
     b = pdf[pdf["name"] == "fc_b"]

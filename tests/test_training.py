@@ -100,3 +100,19 @@ def test_question_classes_are_learnt(spark):
     truth = spark.read.parquet(f"{path}/questions.parquet").where("split = 'test'").select("question_id", "coarse")
     right = [r["predicted"] == r["coarse"] for r in truth.join(predicted, "question_id", "left").collect()]
     assert np.mean(right) >= 0.8
+
+
+def test_an_epoch_takes_few_jobs_however_many_steps_it_has(spark, tmp_path):
+    """Two words tell the classes apart; 200 rows make 50 steps, dealt to four tasks."""
+    rows = [(i, "valid" if i % 5 == 0 else "train", i % 2, [2 + i % 2]) for i in range(250)]
+    table = spark.createDataFrame(rows, "id long, split string, label int, ids array<int>")
+    params = T.BowParams(np.array([[0.0, 0.0], [0.0, 0.0], [1.0, 0.0], [0.0, 1.0]]), np.zeros((2, 2)), np.zeros(2))
+    spark.sparkContext.setJobGroup("one epoch", "training")
+    try:
+        best = fit(table, "id", params, str(tmp_path), "run", epochs=1, batch_size=4, lr=0.1, task_rows=50)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("one epoch")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 50
+    assert [r["predicted"] for r in T.predict_job(table, best, "id").orderBy("id").collect()] == [r[2] for r in rows]
+    assert np.all(best.emb[best.pad_id] == 0.0)
