@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from sparktext.operators import models
+from sparktext.operators.scoring import run_scorer
 from sparktext.plans import clustering
 from sparktext.plans.training import HISTORY_SCHEMA, kept_epochs, learning_curves_of
 
@@ -61,3 +62,11 @@ def test_principal_components_of_a_flat_cross(spark):
     assert shares == pytest.approx([0.9, 0.1])
     got = {r["word_id"]: r["pc"] for r in clustering.project(centred, components).collect()}
     assert [got[i] for i in range(4)] == [pytest.approx(v[:2], abs=1e-9) for v in vectors]
+
+
+def test_rows_scored_together_have_a_bounded_number_of_ids(spark):
+    sizes = [3, 4, 2, 9, 0, 1, 5]
+    table = spark.createDataFrame([(i, [7] * n) for i, n in enumerate(sizes)], "id long, ids array<int>").coalesce(1)
+    got = run_scorer(table, "id", ["ids"], {}, lambda pdf, _: [float(pdf["ids"].map(len).sum())] * len(pdf), "double",
+                     "together", max_tokens=7)
+    assert [r["together"] for r in got.orderBy("id").collect()] == [7, 7, 2, 9, 6, 6, 6]
