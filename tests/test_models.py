@@ -64,6 +64,15 @@ def test_principal_components_of_a_flat_cross(spark):
     assert [got[i] for i in range(4)] == [pytest.approx(v[:2], abs=1e-9) for v in vectors]
 
 
+def test_gated_rows_score_together_as_alone():
+    rng = np.random.default_rng(5)
+    weights = rng.normal(size=(6, 3)), rng.normal(size=(6, 2)), rng.normal(size=6), rng.normal(size=6)
+    rows = [rng.normal(size=(n, 3)) for n in (2, 0, 5, 1, 5)]
+    together = models.gru_final_states(rows, *weights)
+    assert np.allclose(together, [models.gru_final(row, *weights) for row in rows], atol=1e-12)
+    assert np.all(together[1] == 0) and np.any(together[0] != 0)
+
+
 def test_rows_scored_together_have_a_bounded_number_of_ids(spark):
     sizes = [3, 4, 2, 9, 0, 1, 5]
     table = spark.createDataFrame([(i, [7] * n) for i, n in enumerate(sizes)], "id long, ids array<int>").coalesce(1)
