@@ -1,15 +1,17 @@
 """Distributed training of the pooled bag-of-words classifier.
 
 Each epoch is one Spark job: every task takes Adam steps over batches of its own
-rows, from the broadcast parameters on. What the tasks changed is averaged, summed
-per (parameter, row) on the cluster, so that only parameter-sized arrays come back
-to the Spark driver. History and weights are written as tables."""
+rows, from the broadcast parameters on. A step touches only the words of its batch,
+and a task only those of its rows, so that both don't grow with the vocabulary. What
+the tasks changed is averaged, summed in blocks of rows on the cluster, so that only
+parameter-sized arrays come back to the Spark driver. History and weights are written
+as tables."""
 
 from __future__ import annotations
 
-import copy
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GRAD_SCHEMA = "name string, row int, g array<double>"
+#: Changes of up to ``BLOCK`` rows: their places in the block, and a float of each value.
+CHANGE_SCHEMA = "name string, block int, width int, places binary, changes binary"
+BLOCK = 4096
 
 
 @dataclass
@@ -31,6 +36,14 @@ class BowParams:
         return BowParams(self.emb.copy(), self.fc.copy(), self.fc_b.copy(), self.pad_id)
 
 
+@lru_cache(maxsize=4096)
+def _moves_ahead(t: int, beta1: float, beta2: float) -> float:
+    """How far Adam moves a value after step ``t`` without new gradients, in units of lr m / sqrt(v)."""
+    later = np.arange(1, 500)
+    step = t + later
+    return float(((beta1 / beta2 ** 0.5) ** later * np.sqrt(1 - beta2 ** step) / (1 - beta1 ** step)).sum())
+
+
 @dataclass
 class Adam:
     lr: float = 0.01
@@ -40,6 +53,37 @@ class Adam:
     t: int = 0
     m: dict = field(default_factory=dict)
     v: dict = field(default_factory=dict)
+    last: dict = field(default_factory=dict)
+
+    def drift(self, name: str, param: np.ndarray, rows: np.ndarray, since: np.ndarray, until: int) -> None:
+        """Make up for the steps after ``since`` up to ``until``, in which ``rows`` had no gradients."""
+        m, v = self.m[name], self.v[name]
+        late = since < until
+        rows, since = rows[late], since[late]
+        steps, at = np.unique(since, return_inverse=True)
+        gap = until - steps
+        ahead = np.array([_moves_ahead(int(t), self.beta1, self.beta2) for t in steps])
+        left = (self.beta1 / self.beta2 ** 0.5) ** gap * _moves_ahead(until, self.beta1, self.beta2)
+        eps = self.eps * np.sqrt(1 - self.beta2 ** (steps + 1.0))
+        param[rows] -= self.lr * (ahead - left)[at, None] * m[rows] / (np.sqrt(v[rows]) + eps[at, None])
+        m[rows] *= (self.beta1 ** gap)[at, None]
+        v[rows] *= (self.beta2 ** gap)[at, None]
+
+    def step_rows(self, name: str, param: np.ndarray, rows: np.ndarray, grad: np.ndarray) -> None:
+        """A step of ``rows`` alone. The others make up for it when they are next used, or in ``settle``."""
+        m, v = self.m.setdefault(name, np.zeros_like(param)), self.v.setdefault(name, np.zeros_like(param))
+        last = self.last.setdefault(name, np.full(len(param), self.t - 1))
+        self.drift(name, param, rows, last[rows], self.t - 1)
+        m[rows] = self.beta1 * m[rows] + (1 - self.beta1) * grad
+        v[rows] = self.beta2 * v[rows] + (1 - self.beta2) * grad * grad
+        param[rows] -= self.lr * m[rows] / (1 - self.beta1 ** self.t) / (
+            np.sqrt(v[rows] / (1 - self.beta2 ** self.t)) + self.eps)
+        last[rows] = self.t
+
+    def settle(self, name: str, param: np.ndarray) -> None:
+        """Let all rows make up for the steps that they were left out of."""
+        if name in self.last:
+            self.drift(name, param, np.arange(len(param)), self.last.pop(name), self.t)
 
     def step(self, name: str, param: np.ndarray, grad: np.ndarray) -> None:
         m = self.m.setdefault(name, np.zeros_like(param))
@@ -81,8 +125,8 @@ def _gradients(params: BowParams, ids_list: list, labels, train_embeddings: bool
         shares = (gz @ params.fc) / np.maximum(sizes, 1)[:, None]
         words, at = np.unique(np.concatenate([ids for ids, n in zip(ids_list, sizes) if n]).astype(np.int64),
                               return_inverse=True)
-        sums = np.zeros((len(words), shares.shape[1]))
-        np.add.at(sums, at, np.repeat(shares, sizes, axis=0))
+        order = np.argsort(at, kind="stable")
+        sums = np.add.reduceat(np.repeat(shares, sizes, axis=0)[order], np.searchsorted(at[order], np.arange(len(words))))
         learnt = words != params.pad_id
         names += ["emb"] * int(learnt.sum())
         idx += words[learnt].tolist()
@@ -104,56 +148,101 @@ def gradient_job(rows: DataFrame, params: BowParams, train_embeddings: bool) ->
     return rows.select("ids", "label").mapInPandas(run, GRAD_SCHEMA)
 
 
-def _arrays(params: BowParams, opt: Adam, train_embeddings: bool) -> dict[str, np.ndarray]:
-    """All that steps change, by name: the parameters and Adam's moments of each."""
-    found = {}
-    for name in ["fc", "fc_b"] + ["emb"] * train_embeddings:
-        param = getattr(params, name)
-        found |= {name: param, f"{name}.m": opt.m.setdefault(name, np.zeros_like(param)),
-                  f"{name}.v": opt.v.setdefault(name, np.zeros_like(param))}
-    return found
+def _arrays(params: BowParams, opt: Adam, name: str) -> np.ndarray:
+    """A parameter and Adam's moments of it side by side, one row for each of its rows."""
+    param = getattr(params, name)
+    return np.concatenate([np.atleast_2d(part) for part in (
+        param, opt.m.setdefault(name, np.zeros_like(param)), opt.v.setdefault(name, np.zeros_like(param)))], axis=1)
+
+
+def _of_words(params: BowParams, opt: Adam, words: np.ndarray) -> tuple[BowParams, Adam]:
+    """Copies for which ``words`` are the whole vocabulary."""
+    at = np.flatnonzero(words == params.pad_id)
+    own = BowParams(params.emb[words], params.fc.copy(), params.fc_b.copy(), int(at[0]) if len(at) else -1)
+    moments = [{name: part[words] if name == "emb" else part.copy() for name, part in found.items()}
+               for found in (opt.m, opt.v)]
+    return own, Adam(opt.lr, opt.beta1, opt.beta2, opt.eps, opt.t, *moments)
+
+
+def _blocks(name: str, rows: np.ndarray, changes: np.ndarray) -> pd.DataFrame:
+    """``changes`` of ascending ``rows`` in the columns of ``CHANGE_SCHEMA``."""
+    blocks, starts = np.unique(rows // BLOCK, return_index=True)
+    cut = list(zip(starts, [*starts[1:], len(rows)]))
+    return pd.DataFrame({"name": name, "block": blocks.astype(np.int32), "width": changes.shape[1],
+                         "places": [(rows[i:j] % BLOCK).astype(np.int32).tobytes() for i, j in cut],
+                         "changes": [changes[i:j].astype(np.float32).tobytes() for i, j in cut]})
 
 
 def local_steps_job(rows: DataFrame, params: BowParams, opt: Adam, train_embeddings: bool,
                     batch_size: int) -> DataFrame:
     """Each task steps through its rows, in their order and ``batch_size`` at a time.
-    Yields its changes of all parameters and moments, times its rows, and a stats
-    row [rows, steps times rows]."""
-    _arrays(params, opt, train_embeddings)
+    Yields its changes of all parameters and moments, times its rows, with these
+    in a last column, and a stats row [rows, steps times rows]."""
+    names = ["fc", "fc_b"] + ["emb"] * train_embeddings
     bc = rows.sparkSession.sparkContext.broadcast((params, opt))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before, before_opt = bc.value
-        own, own_opt = copy.deepcopy((before, before_opt))
-        seen = 0
-        for pdf in batches:
-            for start in range(0, len(pdf), batch_size):
-                part = pdf.iloc[start:start + batch_size]
-                apply_step(own, _gradients(own, list(part["ids"]), part["label"], train_embeddings), own_opt,
-                           train_embeddings)
-            seen += len(pdf)
-        if not seen:
+        parts = [pdf for pdf in batches if len(pdf)]
+        if not parts:
             return
-        steps = own_opt.t - before_opt.t
-        yield pd.DataFrame({"name": ["_stats"], "row": [0], "g": [[float(seen), float(seen * steps)]]})
-        old = _arrays(before, before_opt, train_embeddings)
-        for name, new in _arrays(own, own_opt, train_embeddings).items():
-            change = np.atleast_2d((new - old[name]) * seen)
-            changed = np.flatnonzero(change.any(axis=1))
-            if len(changed):
-                yield pd.DataFrame({"name": name, "row": changed.astype(np.int32), "g": list(change[changed])})
-    return rows.select("ids", "label").mapInPandas(run, GRAD_SCHEMA)
-
-
-def apply_changes(params: BowParams, opt: Adam, summed: pd.DataFrame, train_embeddings: bool) -> None:
-    """Move parameters and moments by the mean change of the tasks, weighted by their rows."""
-    stats = _one(summed, "_stats")
-    if stats is None:
+        before, before_opt = bc.value
+        labels = np.concatenate([pdf["label"] for pdf in parts])
+        ids = [np.asarray([] if row is None else row, np.int64) for pdf in parts for row in pdf["ids"]]
+        words, at = np.unique(np.concatenate(ids), return_inverse=True)
+        ids = np.split(at, np.cumsum([len(row) for row in ids])[:-1])
+        own, own_opt = _of_words(before, before_opt, words)
+        old = {name: _arrays(own, own_opt, name) for name in names}
+        for start in range(0, len(ids), batch_size):
+            part = slice(start, start + batch_size)
+            apply_step(own, _gradients(own, ids[part], labels[part], train_embeddings), own_opt, train_embeddings)
+        own_opt.settle("emb", own.emb)
+        seen = len(ids)
+        yield _blocks("_stats", np.array([0]), np.array([[seen, seen * (own_opt.t - before_opt.t)]]))
+        for name in names:
+            change = (_arrays(own, own_opt, name) - old[name]) * seen
+            places = words if name == "emb" else np.arange(len(change))
+            if len(places):
+                yield _blocks(name, places, np.column_stack([change, np.full(len(change), seen)]))
+    return rows.select("ids", "label").mapInPandas(run, CHANGE_SCHEMA)
+
+
+def summed_changes(changes: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """{name: (rows, sums of their changes)}, summed on the cluster block by block."""
+    def add(found: pd.DataFrame) -> pd.DataFrame:
+        width = int(found["width"].iloc[0])
+        total, used = np.zeros((BLOCK, width)), np.zeros(BLOCK, bool)
+        for places, values in zip(found["places"], found["changes"]):
+            at = np.frombuffer(places, np.int32)
+            total[at] += np.frombuffer(values, np.float32).reshape(-1, width)
+            used[at] = True
+        return _blocks(found["name"].iloc[0], found["block"].iloc[0] * BLOCK + np.flatnonzero(used),
+                       total[used])
+
+    summed = changes.groupBy("name", "block").applyInPandas(add, CHANGE_SCHEMA).toArrow().to_pandas()
+    return {name: (np.concatenate([block * BLOCK + np.frombuffer(places, np.int32).astype(np.int64)
+                                   for block, places in zip(found["block"], found["places"])]),
+                   np.concatenate([np.frombuffer(values, np.float32) for values in found["changes"]]).reshape(
+                       -1, int(found["width"].iloc[0])).astype(float))
+            for name, found in summed.groupby("name")}
+
+
+def apply_changes(params: BowParams, opt: Adam, summed: dict[str, tuple[np.ndarray, np.ndarray]]) -> None:
+    """Move parameters and moments by the mean change of the tasks, weighted by their
+    rows. Words that a task didn't have move there as steps without gradients move them."""
+    if "_stats" not in summed:
         return
-    opt.t += round(stats[1] / stats[0])
-    arrays = _arrays(params, opt, train_embeddings)
-    for name, changes in summed[summed["name"] != "_stats"].groupby("name"):
-        np.atleast_2d(arrays[name])[changes["row"].to_numpy()] += np.stack(changes["g"].to_numpy()) / stats[0]
+    seen, steps = summed.pop("_stats")[1][0]
+    before, opt.t = opt.t, opt.t + round(steps / seen)
+    for name, (rows, sums) in summed.items():
+        old = _arrays(params, opt, name)
+        param, width = getattr(params, name), old.shape[1] // 3
+        if name == "emb":
+            opt.drift(name, param, np.arange(len(param)), np.full(len(param), before), opt.t)
+        new = _arrays(params, opt, name)
+        missed = 1 - sums[:, -1:] / seen
+        new[rows] = old[rows] + sums[:, :-1] / seen + missed * (new[rows] - old[rows])
+        for i, part in enumerate((param, opt.m[name], opt.v[name])):
+            np.atleast_2d(part)[:] = new[:, i * width:(i + 1) * width]
 
 
 def summed_gradients(grads: DataFrame) -> pd.DataFrame:
@@ -182,13 +271,9 @@ def apply_step(params: BowParams, summed: pd.DataFrame, opt: Adam, train_embeddi
     g_fc = _one(summed, "fc").reshape(params.fc.shape) / n
     g_b = _one(summed, "fc_b") / n
     if train_embeddings:
-        g_e = np.zeros_like(params.emb)
         sub = summed[summed["name"] == "emb"]
         if not sub.empty:
-            g_e[sub["row"].to_numpy()] = np.stack(sub["g"].to_numpy()) / n
-        g_e[params.pad_id] = 0.0
-        opt.step("emb", params.emb, g_e)
-        params.emb[params.pad_id] = 0.0
+            opt.step_rows("emb", params.emb, sub["row"].to_numpy(), np.stack(sub["g"].to_numpy()) / n)
     opt.step("fc", params.fc, g_fc)
     opt.step("fc_b", params.fc_b, g_b)
     return loss_sum, right, n

@@ -116,3 +116,33 @@ def test_an_epoch_takes_few_jobs_however_many_steps_it_has(spark, tmp_path):
     assert len(jobs) < 50
     assert [r["predicted"] for r in T.predict_job(table, best, "id").orderBy("id").collect()] == [r[2] for r in rows]
     assert np.all(best.emb[best.pad_id] == 0.0)
+
+
+def test_rows_left_out_of_steps_move_as_in_dense_steps():
+    """Rows get gradients in some steps only; momentum moves them in the others too."""
+    rng = np.random.default_rng(4)
+    start = rng.normal(size=(9, 3))
+    dense, sparse = T.Adam(lr=0.01), T.Adam(lr=0.01)
+    full, own = start.copy(), start.copy()
+    for _ in range(60):
+        rows = np.flatnonzero(rng.random(9) < 0.2)
+        grad = rng.normal(size=(len(rows), 3))
+        dense.t += 1
+        sparse.t += 1
+        whole = np.zeros_like(start)
+        whole[rows] = grad
+        dense.step("emb", full, whole)
+        sparse.step_rows("emb", own, rows, grad)
+    sparse.settle("emb", own)
+    assert np.abs(full - start).max() > 0.05
+    assert np.allclose(own, full, atol=1e-6)
+    assert np.allclose(sparse.m["emb"], dense.m["emb"]) and np.allclose(sparse.v["emb"], dense.v["emb"])
+
+
+def test_a_task_sends_changes_of_its_own_words_alone(spark):
+    """The vocabulary has 10,000 words, the rows three of them."""
+    rows = spark.createDataFrame([(i, i % 2, [2 + i % 2, 9000]) for i in range(20)], "id long, label int, ids array<int>")
+    params = T.BowParams(np.zeros((10_000, 2)), np.eye(2), np.zeros(2))
+    summed = T.summed_changes(T.local_steps_job(rows.repartition(3), params, T.Adam(), True, 4))
+    assert sorted(summed["emb"][0]) == [2, 3, 9000]
+    assert set(summed["emb"][1][:, -1]) <= set(range(1, 21)) and summed["_stats"][1][0, 0] == 20
