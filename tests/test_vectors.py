@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from sparktext.operators.neighbours import nearest, within_radius
+from sparktext.operators.neighbours import nearest, neighbour_counts, within_radius
 from sparktext.operators.vectors import elementwise_mean
 from sparktext.plans.clustering import dbscan
 
@@ -57,6 +57,16 @@ def test_within_radius_returns_every_close_pair(spark):
     assert got == want
 
 
+def test_more_blocks_shuffle_no_more_rows(spark):
+    """Blocks meet in a cartesian product; no copy of a block is shuffled for each block that it meets."""
+    points, vecs = _table(spark, n=300)
+    counted = neighbour_counts(points, 3.0, block_size=10)
+    close = np.sqrt(((vecs[:, None, :] - vecs[None, :, :]) ** 2).sum(axis=2)) <= 3.0
+    assert {r["word_id"]: r["neighbours"] for r in counted.collect()} == dict(enumerate(close.sum(axis=1)))
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "CoGroup" not in plan
+
+
 def test_elementwise_mean_per_group(spark):
     rows = [(0, [1.0, 2.0]), (0, [3.0, 6.0]), (1, [5.0, -1.0])]
     df = spark.createDataFrame(rows, "g int, v array<double>")
