@@ -1,8 +1,8 @@
 """Phrases whose words occur together more often than apart.
 
-Only the longest windows are counted: at every word, it and the next ones up to the
-end of the piece, padded with nulls. Rolling them up by their first words gives the
-counts of all shorter phrases, and of the words."""
+Words are counted first. A frequent phrase has frequent words only, so these get
+numbers, and phrases are counted as runs of numbers: sorted and packed they take a few
+bytes each, however large the corpus is."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,122 +18,147 @@ from sparktext.llm.rolling import mix
 from sparktext.llm.text import slices
 from sparktext.sources.staging import stage
 
-LONGEST = 4
-WORDS = [f"w{i + 1}" for i in range(LONGEST)]
-BLOCK_BYTES = 2 << 20
-#: Buckets that phrases are counted in, and how many of them share a row.
-BUCKETS, ROW = 1 << 25, 1 << 16
+BLOCK_BYTES = 4 << 20
+#: Words whose phrases a task sorts at once, and words of a language for each group of phrases counted together.
+BLOCK_WORDS, GROUP_WORDS = 1 << 21, 1 << 21
 BREAK = b"."
 TO_BREAKS = bytes.maketrans(b",;:!?\n\v\f\r", BREAK * 9)
 UNKNOWN_LANGUAGE = "und"
+HALF = np.uint64(32)
+PACKED = "lang string, longer boolean, part int, n int, packed binary"
+COUNTS = "lang string, size int, phrase string, f long"
 
 
-class _Hashes(dict):
-    """Hashes of words, made when first asked for."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1 << 18:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
-
-
-def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], list]]:
-    """(language, words, phrases) of blocks of texts. Pieces are parted by a word that is a full stop.
-
-    The phrases of one to four words have, for each first word, whether the piece
-    goes on so far, and a bucket."""
-    hashes = _Hashes()
+def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.DictionaryArray]]:
+    """(language, words) of blocks of texts. Pieces are parted by full stops; empty words may stand at the ends."""
     for part in slices(batches, 1, BLOCK_BYTES):
         languages = part.column(0).to_pylist()
         texts = part.column(1).to_pylist()
         for language in dict.fromkeys(languages):
             text = BREAK.join([t for t, found in zip(texts, languages) if found == language] + [b""])
-            words = text.lower().translate(TO_BREAKS).replace(BREAK, b" . ").split()
-            numbers = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-            real = numbers != np.uint64(hashes[BREAK])
-            inside, hashed, found = real, mix(numbers ^ np.uint64(hashes[language.encode()])), []
-            for ahead in range(LONGEST):
-                if ahead:
-                    inside, hashed = inside[:-1] & real[ahead:], mix(hashed[:-1] ^ numbers[ahead:])
-                found.append((inside, (hashed % np.uint64(BUCKETS)).astype(np.int32)))
-            yield language, words, found
-
-
-def _count_phrases(limit: int):
-    """Occurrences of the phrases of a task by bucket, up to ``limit``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(BUCKETS, np.uint8)
-        for _, _, found in _streams(batches):
-            for inside, buckets in found:
-                used, times = np.unique(buckets[inside], return_counts=True)
-                counts[used] = np.minimum(counts[used] + times, limit)
-        rows = counts.reshape(-1, ROW)
-        for row in np.flatnonzero(rows.any(axis=1)).tolist():
-            yield pa.RecordBatch.from_arrays([pa.array([row], pa.int32()), pa.array([rows[row].tobytes()])],
-                                             ["row", "counts"])
-    return run
+            text = text.lower().translate(TO_BREAKS).replace(BREAK, b" . ")
+            yield language, pc.ascii_split_whitespace(pa.array([text], pa.string())).flatten().dictionary_encode()
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of each word in each block, and of all its words together under null."""
+    for language, words in _streams(batches):
+        real = pc.invert(pc.is_in(words.dictionary, pa.array(["", BREAK.decode()])))
+        counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))[real.to_numpy(zero_copy_only=False)]
+        if len(counts):
+            found = pa.concat_arrays([words.dictionary.filter(real), pa.nulls(1, pa.string())])
+            yield pa.RecordBatch.from_arrays([pa.array([language] * len(found)), found,
+                                              pa.array(np.append(counts, counts.sum()))], ["lang", "word", "n"])
+
+
+def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different columns of ``keys`` in order, with the sums of their ``times``."""
+    if not len(times):
+        return keys, times
+    order = np.lexsort(keys[::-1])
+    keys = keys[:, order]
+    starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+    return keys[:, starts], np.add.reduceat(times[order], starts)
+
+
+def _pack(keys: np.ndarray, times: np.ndarray) -> bytes:
+    """Compress sorted keys and their times, equal bytes of all numbers side by side."""
+    rows = np.vstack([np.diff(keys[:1], prepend=np.uint64(0)), keys[1:], times.astype(np.uint64)[None]])
+    planes = rows.view(np.uint8).reshape(len(rows), -1, 8).transpose(0, 2, 1)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int, rows: int) -> np.ndarray:
+    """Keys and, in the last row, their times."""
+    planes = np.frombuffer(pa.decompress(packed, rows * n * 8, codec="zstd"), np.uint8).reshape(rows, 8, n)
+    found = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint64)[:, :, 0]
+    found[0] = np.cumsum(found[0], dtype=np.uint64)
+    return found
+
+
+def _packed_phrases(language: str, numbers: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """Phrases of words with ``numbers``, which are 0 where phrases end: those of two
+    words, and those of three with the word that follows, dealt to ``parts`` by these words."""
+    first, second, third, fourth = (np.append(numbers[i:], np.zeros(i, np.uint64)) for i in range(4))
+    pairs = (first << HALF) | second
+    begins = (first > 0) & (second > 0)
+    goes_on = begins & (third > 0)
+    for longer, keys in ((False, pairs[begins][None]),
+                         (True, np.stack([pairs[goes_on], ((third << HALF) | fourth)[goes_on]]))):
+        keys, times = _summed(keys, np.ones(keys.shape[1], np.int64))
+        dealt = mix(keys[0] ^ mix(keys[1] >> HALF)) if longer else mix(keys[0])
+        part = (dealt % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        used, starts = np.unique(part[order], return_index=True)
+        cuts = np.split(order, starts[1:]) if len(used) else []
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([language] * len(used), pa.string()), pa.array([longer] * len(used), pa.bool_()), pa.array(used),
+             pa.array([len(cut) for cut in cuts], pa.int32()),
+             pa.array([_pack(keys[:, cut], times[cut]) for cut in cuts], pa.binary())],
+            ["lang", "longer", "part", "n", "packed"])
 
 
-def _frequent_buckets(limit: int):
-    """For each row of buckets, a bit for each that reaches ``limit`` over all tasks."""
+def _count_phrases(frequent, parts: dict[str, int]):
+    """Count the phrases of frequent words, a block of each language at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for row, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                total = sums.get(row, 0) + np.frombuffer(counts, np.uint8).astype(np.uint16)
-                sums[row] = np.minimum(total, limit).astype(np.uint16)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int32()),
-             pa.array([np.packbits(total >= limit).tobytes() for total in sums.values()], pa.binary())],
-            ["row", "frequent"])
+        waiting: dict[str, list[np.ndarray]] = {}
+        held = 0
+        for language, words in _streams(batches):
+            if language in frequent.value:
+                number = pc.index_in(words.dictionary, value_set=frequent.value[language]).fill_null(-1).to_numpy() + 1
+                waiting.setdefault(language, []).append(number.astype(np.uint32)[words.indices.to_numpy()])
+                held += len(words)
+            if held >= BLOCK_WORDS:
+                for own, found in waiting.items():
+                    yield from _packed_phrases(own, np.concatenate(found).astype(np.uint64), parts[own])
+                waiting, held = {}, 0
+        for own, found in waiting.items():
+            yield from _packed_phrases(own, np.concatenate(found).astype(np.uint64), parts[own])
     return run
 
 
-def _count_windows(frequent: bytes):
-    """Count the windows of each block, as far as their phrases are frequent."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(np.frombuffer(frequent, np.uint8)).view(bool)
-        for language, words, found in _streams(batches):
-            column = pa.array(words, pa.string()).dictionary_encode()
-            lead, goes_on = [], np.ones(len(words), bool)
-            for ahead, (inside, buckets) in enumerate(found):
-                goes_on = goes_on[:len(inside)] & inside & bits[buckets]
-                place = np.full(len(words), -1)
-                place[:len(inside)][goes_on] = np.flatnonzero(goes_on) + ahead
-                lead.append(column.indices.take(pa.array(place, mask=place < 0)))
-            counted = pa.table(lead, WORDS).filter(pa.array(found[0][0])).group_by(WORDS, use_threads=False).aggregate(
-                [([], "count_all")]).combine_chunks()
-            for batch in counted.to_batches():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(batch)), *(column.dictionary.take(batch.column(w)) for w in WORDS),
-                     batch.column("count_all")], ["lang", *WORDS, "n"])
+def _sum_phrases(frequent, least: int):
+    """The phrases of one group that occur ``least`` times."""
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        language, longer = key[0].as_py(), key[1].as_py()
+        found = np.hstack([_unpack(packed, n, 2 + longer) for n, packed in zip(
+            rows["n"].to_pylist(), rows["packed"].to_pylist())])
+        keys, times = _summed(found[:-1], found[-1].astype(np.int64))
+        sizes = [(2, keys, times)]
+        if longer:
+            whole = (keys[1] & np.uint64(0xFFFFFFFF)) > 0
+            sizes = [(3, *_summed(np.stack([keys[0], keys[1] >> HALF << HALF]), times)), (4, keys[:, whole], times[whole])]
+        tables = []
+        for size, keys, times in sizes:
+            keys, times = keys[:, times >= least], times[times >= least]
+            numbers = [half for row in keys for half in (row >> HALF, row & np.uint64(0xFFFFFFFF))][:size]
+            words = [frequent.value[language].take(pa.array(number.astype(np.int64) - 1)) for number in numbers]
+            tables.append(pa.table({
+                "lang": pa.array([language] * len(times), pa.string()), "size": pa.array(np.full(len(times), size, np.int32)),
+                "phrase": pc.binary_join_element_wise(*words, " "), "f": pa.array(times)}))
+        return pa.concat_tables(tables)
     return run
 
 
 def phrase_counts(rows: DataFrame, text: str, lang: str, least: int) -> DataFrame:
     """(lang, size, phrase, f) of all words and phrases that occur ``least`` times; size 0 counts the words of a language.
 
-    A frequent phrase begins with frequent ones only, so windows end before they get rare, and
-    those of rare words are empty.
-    That is told by counts in a fixed number of buckets, 4 MB of bits. They may let rare
-    phrases pass, more of them in larger corpora, but never stop a frequent one."""
+    The frequent words pass through the Spark driver, as each task needs them. Phrases are
+    counted in groups by their first words, more groups in larger corpora."""
     texts = rows.select(F.coalesce(F.col(lang), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
                         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    limit = min(least, 255)
-    buckets = texts.mapInArrow(_count_phrases(limit), "row int, counts binary").repartition("row").mapInArrow(
-        _frequent_buckets(limit), "row int, frequent binary")
-    frequent = bytearray(BUCKETS // 8)
-    for row, bits in buckets.collect():
-        frequent[row * ROW // 8:(row + 1) * ROW // 8] = bits
-    windows = texts.mapInArrow(_count_windows(bytes(frequent)),
-                               f"lang string, {' string, '.join(WORDS)} string, n long")
-    counts = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
-    size = LONGEST - F.bit_count("level")
-    last = F.get(F.array(*WORDS), F.col("size") - 1)
-    return counts.where("lang is not null").withColumn("size", size).where(
-        (F.col("size") == 0) | (last.isNotNull() & (F.col("f") >= least))).select(
-        "lang", "size", F.concat_ws(" ", *WORDS).alias("phrase"), "f")
+    words = stage(texts.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(
+        F.sum("n").alias("f")).where((F.col("f") >= least) | F.col("word").isNull()), "frequent-words")
+    found = words.orderBy(F.desc("f"), "word").toArrow().combine_chunks()
+    totals = found.filter(pc.is_null(found["word"]))
+    parts = {language: 1 + n // GROUP_WORDS for language, n in zip(totals["lang"].to_pylist(), totals["f"].to_pylist())}
+    found = found.filter(pc.is_valid(found["word"]))
+    frequent = rows.sparkSession.sparkContext.broadcast({
+        language: found.filter(pc.equal(found["lang"], language))["word"].combine_chunks() for language in parts})
+    phrases = texts.mapInArrow(_count_phrases(frequent, parts), PACKED).groupBy("lang", "longer", "part").applyInArrow(
+        _sum_phrases(frequent, least), COUNTS)
+    return words.select("lang", F.when(F.col("word").isNull(), 0).otherwise(1).alias("size"),
+                        F.coalesce("word", F.lit("")).alias("phrase"), "f").unionByName(phrases)
 
 
 def collocations(rows: DataFrame, text: str, lang: str, least: int = 30, best: int = 2000) -> DataFrame:

@@ -98,3 +98,20 @@ def test_phrases_equal_a_count_of_all(spark, least, best):
     table = spark.createDataFrame([(*row, 1, 2) for row in rows], "lang string, body string, w1 int, f int")
     got = phrases.collocations(table.repartition(5), "body", "lang", least, best).collect()
     assert sorted(map(tuple, got)) == plain_collocations(rows, least, best)
+
+
+def test_phrases_dealt_to_many_groups_equal_a_count_of_all(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "GROUP_WORDS", 40)
+    rng = random.Random(8)
+    rows = [(rng.choice(["en", None]), " ".join(rng.choices(["a", "b", "c", "d,", "e"], k=30))) for _ in range(80)]
+    table = spark.createDataFrame(rows, "lang string, body string").repartition(3)
+    got = phrases.collocations(table, "body", "lang", 3, 10_000).collect()
+    assert sorted(map(tuple, got)) == plain_collocations(rows, 3, 10_000)
+
+
+def test_phrases_take_few_bytes_a_word():
+    """Nearly all phrases of 300,000 words differ, so none can be counted together."""
+    numbers = np.minimum(np.random.default_rng(2).zipf(1.3, 300_000), 50_000).astype(np.uint64)
+    packed = [row for batch in phrases._packed_phrases("en", numbers, 3) for row in batch.to_pylist()]
+    assert sum(row["n"] for row in packed if row["longer"]) > 200_000
+    assert sum(len(row["packed"]) for row in packed) < 12 * len(numbers)
