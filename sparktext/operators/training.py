@@ -55,35 +55,39 @@ class Adam:
     v: dict = field(default_factory=dict)
     last: dict = field(default_factory=dict)
 
-    def drift(self, name: str, param: np.ndarray, rows: np.ndarray, since: np.ndarray, until: int) -> None:
-        """Make up for the steps after ``since`` up to ``until``, in which ``rows`` had no gradients."""
-        m, v = self.m[name], self.v[name]
-        late = since < until
-        rows, since = rows[late], since[late]
+    def caught_up(self, param: np.ndarray, m: np.ndarray, v: np.ndarray, since: np.ndarray,
+                  until: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows and their moments after the steps from ``since`` up to ``until``, in which they had no gradients."""
         steps, at = np.unique(since, return_inverse=True)
         gap = until - steps
         ahead = np.array([_moves_ahead(int(t), self.beta1, self.beta2) for t in steps])
         left = (self.beta1 / self.beta2 ** 0.5) ** gap * _moves_ahead(until, self.beta1, self.beta2)
         eps = self.eps * np.sqrt(1 - self.beta2 ** (steps + 1.0))
-        param[rows] -= self.lr * (ahead - left)[at, None] * m[rows] / (np.sqrt(v[rows]) + eps[at, None])
-        m[rows] *= (self.beta1 ** gap)[at, None]
-        v[rows] *= (self.beta2 ** gap)[at, None]
+        moved = param - self.lr * (ahead - left)[at, None] * m / (np.sqrt(v) + eps[at, None])
+        return moved, m * (self.beta1 ** gap)[at, None], v * (self.beta2 ** gap)[at, None]
+
+    def drift(self, name: str, param: np.ndarray, since: np.ndarray, until: int) -> None:
+        """Make up for the steps after ``since`` up to ``until``, in which the rows had no gradients."""
+        m, v = self.m[name], self.v[name]
+        late = np.flatnonzero(since < until)
+        if len(late):
+            param[late], m[late], v[late] = self.caught_up(param[late], m[late], v[late], since[late], until)
 
     def step_rows(self, name: str, param: np.ndarray, rows: np.ndarray, grad: np.ndarray) -> None:
         """A step of ``rows`` alone. The others make up for it when they are next used, or in ``settle``."""
         m, v = self.m.setdefault(name, np.zeros_like(param)), self.v.setdefault(name, np.zeros_like(param))
         last = self.last.setdefault(name, np.full(len(param), self.t - 1))
-        self.drift(name, param, rows, last[rows], self.t - 1)
-        m[rows] = self.beta1 * m[rows] + (1 - self.beta1) * grad
-        v[rows] = self.beta2 * v[rows] + (1 - self.beta2) * grad * grad
-        param[rows] -= self.lr * m[rows] / (1 - self.beta1 ** self.t) / (
-            np.sqrt(v[rows] / (1 - self.beta2 ** self.t)) + self.eps)
+        moved, m_rows, v_rows = self.caught_up(param[rows], m[rows], v[rows], last[rows], self.t - 1)
+        m[rows] = m_rows = self.beta1 * m_rows + (1 - self.beta1) * grad
+        v[rows] = v_rows = self.beta2 * v_rows + (1 - self.beta2) * grad * grad
+        param[rows] = moved - self.lr * m_rows / (1 - self.beta1 ** self.t) / (
+            np.sqrt(v_rows / (1 - self.beta2 ** self.t)) + self.eps)
         last[rows] = self.t
 
     def settle(self, name: str, param: np.ndarray) -> None:
         """Let all rows make up for the steps that they were left out of."""
         if name in self.last:
-            self.drift(name, param, np.arange(len(param)), self.last.pop(name), self.t)
+            self.drift(name, param, self.last.pop(name), self.t)
 
     def step(self, name: str, param: np.ndarray, grad: np.ndarray) -> None:
         m = self.m.setdefault(name, np.zeros_like(param))
@@ -98,12 +102,13 @@ class Adam:
 
 
 def _forward(params: BowParams, ids_list, labels):
-    d = params.emb.shape[1]
-    pooled = np.zeros((len(ids_list), d))
-    for i, ids in enumerate(ids_list):
-        if ids is not None and len(ids):
-            pooled[i] = params.emb[np.asarray(ids, dtype=np.int64)].mean(axis=0)
-    z = pooled @ params.fc.T + params.fc_b
+    """Words are projected through the linear layer before they are averaged, so
+    that each occurrence costs one number per class, not one per dimension."""
+    sizes = np.array([0 if ids is None else len(ids) for ids in ids_list], dtype=np.int64)
+    ids = np.concatenate([np.empty(0, np.int64), *(ids for ids, n in zip(ids_list, sizes) if n)]).astype(np.int64)
+    row, share = np.repeat(np.arange(len(sizes)), sizes), 1 / np.maximum(sizes, 1)[:, None]
+    projected = params.fc @ params.emb.T
+    z = np.stack([np.bincount(row, one[ids], len(sizes)) for one in projected], axis=1) * share + params.fc_b
     m = z.max(axis=1, keepdims=True)
     e = np.exp(z - m)
     s = e.sum(axis=1, keepdims=True)
@@ -111,27 +116,28 @@ def _forward(params: BowParams, ids_list, labels):
     y = np.asarray(labels, dtype=np.int64)
     loss = (np.log(s[:, 0]) + m[:, 0]) - z[np.arange(len(y)), y]
     right = np.argmax(z, axis=1) == y
-    return pooled, z, p, y, loss, right
+    return (ids, row, share), z, p, y, loss, right
 
 
-def _gradients(params: BowParams, ids_list: list, labels, train_embeddings: bool) -> pd.DataFrame:
-    """Gradients summed over the rows, and a stats row [loss sum, right, rows]."""
-    pooled, _, gz, y, loss, right = _forward(params, ids_list, labels)
+def _gradients(params: BowParams, ids_list: list, labels, train_embeddings: bool) -> dict[str, np.ndarray]:
+    """Gradients summed over the rows, those of the embedding for ``words`` alone, and ``_stats`` [loss sum, right, rows]."""
+    (ids, row, share), _, gz, y, loss, right = _forward(params, ids_list, labels)
     gz[np.arange(len(y)), y] -= 1.0
-    names, idx, grads = ["fc", "fc_b", "_stats"], [0, 0, 0], [
-        (gz.T @ pooled).ravel(), gz.sum(axis=0), np.array([loss.sum(), right.sum(), len(y)], float)]
-    sizes = np.array([0 if ids is None else len(ids) for ids in ids_list])
-    if train_embeddings and sizes.any():
-        shares = (gz @ params.fc) / np.maximum(sizes, 1)[:, None]
-        words, at = np.unique(np.concatenate([ids for ids, n in zip(ids_list, sizes) if n]).astype(np.int64),
-                              return_inverse=True)
-        order = np.argsort(at, kind="stable")
-        sums = np.add.reduceat(np.repeat(shares, sizes, axis=0)[order], np.searchsorted(at[order], np.arange(len(words))))
+    words = np.flatnonzero(np.bincount(ids, minlength=len(params.emb)))
+    by_word = np.stack([np.bincount(ids, one[row], len(params.emb))[words] for one in (gz * share).T], axis=1)
+    found = {"fc": by_word.T @ params.emb[words], "fc_b": gz.sum(axis=0),
+             "_stats": np.array([loss.sum(), right.sum(), len(y)], float)}
+    if train_embeddings:
         learnt = words != params.pad_id
-        names += ["emb"] * int(learnt.sum())
-        idx += words[learnt].tolist()
-        grads += list(sums[learnt])
-    return pd.DataFrame({"name": names, "row": idx, "g": grads})
+        found |= {"words": words[learnt], "emb": by_word[learnt] @ params.fc}
+    return found
+
+
+def _gradient_rows(found: dict[str, np.ndarray]) -> pd.DataFrame:
+    """Gradients in the columns of ``GRAD_SCHEMA``."""
+    words = found.get("words", [])
+    return pd.DataFrame({"name": ["fc", "fc_b", "_stats"] + ["emb"] * len(words), "row": [0, 0, 0, *words],
+                         "g": [found["fc"].ravel(), found["fc_b"], found["_stats"], *found.get("emb", [])]})
 
 
 def gradient_job(rows: DataFrame, params: BowParams, train_embeddings: bool) -> DataFrame:
@@ -144,7 +150,7 @@ def gradient_job(rows: DataFrame, params: BowParams, train_embeddings: bool) ->
         for pdf in batches:
             if pdf.empty:
                 continue
-            yield _gradients(prm, list(pdf["ids"]), pdf["label"], train_embeddings)
+            yield _gradient_rows(_gradients(prm, list(pdf["ids"]), pdf["label"], train_embeddings))
     return rows.select("ids", "label").mapInPandas(run, GRAD_SCHEMA)
 
 
@@ -194,7 +200,7 @@ def local_steps_job(rows: DataFrame, params: BowParams, opt: Adam, train_embeddi
         old = {name: _arrays(own, own_opt, name) for name in names}
         for start in range(0, len(ids), batch_size):
             part = slice(start, start + batch_size)
-            apply_step(own, _gradients(own, ids[part], labels[part], train_embeddings), own_opt, train_embeddings)
+            _step(own, _gradients(own, ids[part], labels[part], train_embeddings), own_opt)
         own_opt.settle("emb", own.emb)
         seen = len(ids)
         yield _blocks("_stats", np.array([0]), np.array([[seen, seen * (own_opt.t - before_opt.t)]]))
@@ -237,7 +243,7 @@ def apply_changes(params: BowParams, opt: Adam, summed: dict[str, tuple[np.ndarr
         old = _arrays(params, opt, name)
         param, width = getattr(params, name), old.shape[1] // 3
         if name == "emb":
-            opt.drift(name, param, np.arange(len(param)), np.full(len(param), before), opt.t)
+            opt.drift(name, param, np.full(len(param), before), opt.t)
         new = _arrays(params, opt, name)
         missed = 1 - sums[:, -1:] / seen
         new[rows] = old[rows] + sums[:, :-1] / seen + missed * (new[rows] - old[rows])
@@ -260,23 +266,27 @@ def _one(summed: pd.DataFrame, name: str) -> np.ndarray | None:
     return None if sub.empty else np.asarray(sub["g"].iloc[0], dtype=np.float64)
 
 
+def _step(params: BowParams, found: dict[str, np.ndarray], opt: Adam) -> None:
+    n = found["_stats"][2]
+    opt.t += 1
+    if len(found.get("words", [])):
+        opt.step_rows("emb", params.emb, found["words"], found["emb"] / n)
+    opt.step("fc", params.fc, found["fc"] / n)
+    opt.step("fc_b", params.fc_b, found["fc_b"] / n)
+
+
 def apply_step(params: BowParams, summed: pd.DataFrame, opt: Adam, train_embeddings: bool) -> tuple[float, float, float]:
     """One Adam update from summed gradients; a step whose slice held no rows
     changes nothing."""
     stats = _one(summed, "_stats")
     if stats is None or stats[2] == 0:
         return 0.0, 0.0, 0.0
-    loss_sum, right, n = stats
-    opt.t += 1
-    g_fc = _one(summed, "fc").reshape(params.fc.shape) / n
-    g_b = _one(summed, "fc_b") / n
-    if train_embeddings:
-        sub = summed[summed["name"] == "emb"]
-        if not sub.empty:
-            opt.step_rows("emb", params.emb, sub["row"].to_numpy(), np.stack(sub["g"].to_numpy()) / n)
-    opt.step("fc", params.fc, g_fc)
-    opt.step("fc_b", params.fc_b, g_b)
-    return loss_sum, right, n
+    found = {"_stats": stats, "fc": _one(summed, "fc").reshape(params.fc.shape), "fc_b": _one(summed, "fc_b")}
+    sub = summed[summed["name"] == "emb"]
+    if train_embeddings and not sub.empty:
+        found |= {"words": sub["row"].to_numpy(), "emb": np.stack(sub["g"].to_numpy())}
+    _step(params, found, opt)
+    return tuple(stats)
 
 
 def evaluate_job(rows: DataFrame, params: BowParams) -> dict[str, tuple[float, float]]:

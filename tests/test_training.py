@@ -1,6 +1,8 @@
 """The distributed gradient of the pooled classifier equals finite
 differences of its mean loss, and one Adam step keeps '<pad>' at zero."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -146,3 +148,17 @@ def test_a_task_sends_changes_of_its_own_words_alone(spark):
     summed = T.summed_changes(T.local_steps_job(rows.repartition(3), params, T.Adam(), True, 4))
     assert sorted(summed["emb"][0]) == [2, 3, 9000]
     assert set(summed["emb"][1][:, -1]) <= set(range(1, 21)) and summed["_stats"][1][0, 0] == 20
+
+
+def test_a_step_holds_no_vector_for_each_occurrence():
+    """200,000 occurrences of 500 words with 50 dimensions."""
+    rng = np.random.default_rng(3)
+    params = T.BowParams(rng.normal(size=(500, 50)), rng.normal(size=(2, 50)), np.zeros(2))
+    ids = list(rng.integers(0, 500, (200, 1000)))
+    tracemalloc.start()
+    try:
+        T._gradients(params, ids, np.arange(200) % 2, True)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 200_000 * 50 * 8 / 2
