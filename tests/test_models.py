@@ -2,6 +2,8 @@
 
 from math import exp, tanh
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -79,3 +81,19 @@ def test_rows_scored_together_have_a_bounded_number_of_ids(spark):
     got = run_scorer(table, "id", ["ids"], {}, lambda pdf, _: [float(pdf["ids"].map(len).sum())] * len(pdf), "double",
                      "together", max_tokens=7)
     assert [r["together"] for r in got.orderBy("id").collect()] == [7, 7, 2, 9, 6, 6, 6]
+
+
+def test_attention_holds_one_array_of_scores():
+    rng = np.random.default_rng(6)
+    n, emb, pos, w = 1000, rng.normal(size=(50, 8)), rng.normal(size=(1000, 8)), rng.normal(size=(3, 8, 8))
+    ids = rng.integers(0, 50, n)
+    tracemalloc.start()
+    try:
+        states = models.attention_encoder(ids, emb, pos, *w)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    x = emb[ids] + pos
+    share = np.exp((x @ w[0].T) @ (x @ w[1].T).T / np.sqrt(8))
+    assert np.allclose(states, np.tanh(x + share / share.sum(axis=1, keepdims=True) @ x @ w[2].T))
+    assert peak < 1.5 * n * n * 8
