@@ -36,6 +36,21 @@ def test_two_way_lstm_over_rows_of_different_length():
     assert got == pytest.approx(np.array(want))
 
 
+def test_stacked_lstm_holds_no_gates_for_whole_rows():
+    rng = np.random.default_rng(6)
+    hidden, rows, tokens = 32, 16, 200
+    layers = [{"w_ih": rng.normal(size=(4 * hidden, width)), "w_hh": rng.normal(size=(4 * hidden, hidden)),
+               "b": np.zeros(4 * hidden), "w_ih_rev": rng.normal(size=(4 * hidden, width)),
+               "w_hh_rev": rng.normal(size=(4 * hidden, hidden)), "b_rev": np.zeros(4 * hidden)}
+              for width in (2 * hidden, 2 * hidden)]
+    xs = list(rng.normal(size=(rows, tokens, 2 * hidden)))
+    tracemalloc.start()
+    models.bilstm_final(xs, layers)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2.5 * rows * tokens * 2 * hidden * 8  # the inputs and states of one layer
+
+
 def test_gru_matches_a_scalar_loop():
     w, u, b, c = np.random.default_rng(5).normal(size=(4, 3))
     h = 0.0

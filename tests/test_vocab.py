@@ -47,6 +47,16 @@ def test_encode_then_decode_round_trip(spark):
     assert dec[4] == ["the", "<unk>", "cat"]
 
 
+def test_ids_alone_are_those_beside_the_tokens(spark):
+    docs = _docs(spark).unionByName(spark.createDataFrame([(6, "valid", ["dog", "a", "the"] * 90)], _docs(spark).schema))
+    vocab = build_vocab(token_frequencies(docs.where("split = 'train'")), min_freq=1)
+    for unk in (0, -7):
+        whole = encode_tokens(docs, vocab, key="review_id", carry=["split"], unk_id=unk)
+        alone = encode_tokens(docs, vocab, key="review_id", carry=["split"], unk_id=unk, keep_tokens=False)
+        assert alone.columns == ["review_id", "split", "ids"]
+        assert sorted(alone.collect()) == sorted(whole.drop("tokens").collect())
+
+
 def test_coverage_counts_unknown_occurrences(spark):
     docs = _docs(spark)
     vocab = build_vocab(token_frequencies(docs.where("split = 'train'")), min_freq=2)
