@@ -57,14 +57,21 @@ class Adam:
 
     def caught_up(self, param: np.ndarray, m: np.ndarray, v: np.ndarray, since: np.ndarray,
                   until: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows and their moments after the steps from ``since`` up to ``until``, in which they had no gradients."""
+        """Rows and their moments after the steps from ``since`` up to ``until``, in which they had no gradients.
+        ``m`` and ``v`` are changed in place."""
         steps, at = np.unique(since, return_inverse=True)
         gap = until - steps
         ahead = np.array([_moves_ahead(int(t), self.beta1, self.beta2) for t in steps])
         left = (self.beta1 / self.beta2 ** 0.5) ** gap * _moves_ahead(until, self.beta1, self.beta2)
         eps = self.eps * np.sqrt(1 - self.beta2 ** (steps + 1.0))
-        moved = param - self.lr * (ahead - left)[at, None] * m / (np.sqrt(v) + eps[at, None])
-        return moved, m * (self.beta1 ** gap)[at, None], v * (self.beta2 ** gap)[at, None]
+        moved = np.sqrt(v)
+        moved += eps[at, None]
+        np.divide(m, moved, out=moved)
+        moved *= (self.lr * (left - ahead))[at, None]
+        moved += param
+        m *= (self.beta1 ** gap)[at, None]
+        v *= (self.beta2 ** gap)[at, None]
+        return moved, m, v
 
     def drift(self, name: str, param: np.ndarray, since: np.ndarray, until: int) -> None:
         """Make up for the steps after ``since`` up to ``until``, in which the rows had no gradients."""
@@ -78,10 +85,20 @@ class Adam:
         m, v = self.m.setdefault(name, np.zeros_like(param)), self.v.setdefault(name, np.zeros_like(param))
         last = self.last.setdefault(name, np.full(len(param), self.t - 1))
         moved, m_rows, v_rows = self.caught_up(param[rows], m[rows], v[rows], last[rows], self.t - 1)
-        m[rows] = m_rows = self.beta1 * m_rows + (1 - self.beta1) * grad
-        v[rows] = v_rows = self.beta2 * v_rows + (1 - self.beta2) * grad * grad
-        param[rows] = moved - self.lr * m_rows / (1 - self.beta1 ** self.t) / (
-            np.sqrt(v_rows / (1 - self.beta2 ** self.t)) + self.eps)
+        m_rows *= self.beta1
+        m_rows += (1 - self.beta1) * grad
+        square = grad * grad
+        square *= 1 - self.beta2
+        v_rows *= self.beta2
+        v_rows += square
+        m[rows], v[rows] = m_rows, v_rows
+        v_rows /= 1 - self.beta2 ** self.t
+        np.sqrt(v_rows, out=v_rows)
+        v_rows += self.eps
+        m_rows *= self.lr / (1 - self.beta1 ** self.t)
+        m_rows /= v_rows
+        moved -= m_rows
+        param[rows] = moved
         last[rows] = self.t
 
     def settle(self, name: str, param: np.ndarray) -> None:

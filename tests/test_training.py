@@ -8,6 +8,7 @@ import pytest
 
 from sparktext.operators import scoring
 from sparktext.operators import training as T
+from sparktext.plans import corpus
 from sparktext.plans.training import fit, split_exactly, train_question_classifier
 from sparktext.plans.vectors import normal_vector
 from tests.helpers import data_dir
@@ -69,6 +70,20 @@ def test_generated_rows_are_those_of_the_weight_table(spark):
     assert scoring.GeneratedRows("emb", 5)[np.array([], dtype=int)].shape == (0, 5)
 
 
+def test_texts_are_tokenized_once_for_vocabulary_and_ids(spark, tmp_path):
+    # Reviews made up for this test.
+    rows = [(i, "test" if i % 4 == 0 else "train", "pos" if i % 2 else "neg", f"Good film{i % 3}, said <unk>! " * (i % 5 + 1))
+            for i in range(40)] + [(40, "train", "pos", None), (41, "test", "neg", ";:")]
+    spark.createDataFrame(rows, "review_id long, split string, label string, text string").write.parquet(
+        f"{tmp_path}/reviews.parquet")
+    tokens, vocab = corpus.staged_tokens_and_vocab(spark, str(tmp_path))
+    assert sorted(vocab.collect()) == sorted(corpus.review_vocab(spark, str(tmp_path)).collect())
+    ids = corpus.review_ids(tokens, vocab)
+    assert "regexp" not in ids._jdf.queryExecution().toString()
+    whole = corpus.encode_reviews(spark, str(tmp_path)).select("review_id", "split", "label", "ids")
+    assert sorted(ids.collect()) == sorted(whole.collect())
+
+
 def test_exact_split_sizes(spark):
     rows = spark.createDataFrame([(i, "test" if i % 7 == 0 else "train") for i in range(50)], "id long, split string")
     parts = [{r["split"]: r["count"] for r in split_exactly(rows.repartition(n), "id").groupBy("split").count().collect()}
